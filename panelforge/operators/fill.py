@@ -29,17 +29,19 @@ def fill_gaps(
     cols: Sequence[str],
     keys: Sequence[str],
     order_by: Sequence[Column],
-    direction: str = "down",
+    direction: str | dict[str, str] = "down",
     out_names: Sequence[str] | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Fill NULLs in ``cols`` within each key, ordered by ``order_by``.
 
     ``down`` takes the nearest earlier known value, ``up`` the nearest later one and ``downup`` the
-    earlier one if any, else the later one. Known values never change. Results go to ``out_names``
+    earlier one if any, else the later one (a dict gives one direction per column). Known values
+    never change. Results go to ``out_names``
     (default: replace the columns). Rows whose key is NULL are treated as one more key.
     """
-    if direction not in _DIRECTIONS:
+    directions = direction if isinstance(direction, dict) else {c: direction for c in cols}
+    if any(directions[c] not in _DIRECTIONS for c in cols):
         raise ValueError(f"direction must be one of {sorted(_DIRECTIONS)}")
     out_names = list(out_names or cols)
     order = [F.col(k).asc_nulls_last() for k in keys] + list(order_by)
@@ -73,9 +75,9 @@ def fill_gaps(
     for c, out in zip(cols, out_names):
         down = F.coalesce(F.last(F.col(c), ignorenulls=True).over(fwd), F.col(f"__in_down_{c}"))
         up = F.coalesce(F.last(F.col(c), ignorenulls=True).over(bwd), F.col(f"__in_up_{c}"))
-        if direction == "down":
+        if directions[c] == "down":
             results[out] = down
-        elif direction == "up":
+        elif directions[c] == "up":
             results[out] = up
         else:
             results[out] = F.coalesce(down, up)

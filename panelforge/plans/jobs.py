@@ -205,3 +205,41 @@ def preview_industry_codes(spark: SparkSession, folder: str) -> DataFrame:
     # At most 100 rows: numbering them in one task is bounded.
     w = Window.orderBy(F.col(REC).asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), ID, "brval_b", *study.INDUSTRY_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Ingest and sinks
+
+
+def ingest_survey_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the delivery's schema, turn -9 into NULL everywhere and store it as the cleaned table."""
+    from panelforge.functions.missing import sentinel_to_null
+    from panelforge.session import work_folder
+    from panelforge.sources.tables import cast_to_raw_schema
+
+    raw = read_survey(spark, folder)
+    cleaned = sentinel_to_null(cast_to_raw_schema(raw), study.NO_ANSWER)
+    path = work_folder(spark, "clean-panel")
+    cleaned.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_sample_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the analysis sample as CSV with a header and NA for missing values; read it back."""
+    from panelforge.session import work_folder
+    from panelforge.sources.sinks import read_csv, write_csv
+
+    sample = analysis_sample(spark, folder)
+    path = work_folder(spark, "sample-csv")
+    write_csv(sample, path)
+    return read_csv(spark, path, sample.schema)
+
+
+def write_sample_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the analysis sample as a Parquet snapshot with its level orders; read it back."""
+    from panelforge.session import work_folder
+    from panelforge.sources.sinks import read_snapshot, write_snapshot
+
+    path = work_folder(spark, "sample-snapshot")
+    write_snapshot(analysis_sample(spark, folder), path)
+    return read_snapshot(spark, path)

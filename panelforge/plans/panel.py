@@ -49,11 +49,15 @@ def clean_panel(raw: DataFrame) -> DataFrame:
 
 
 def _first_reports(clean: DataFrame, value: str) -> DataFrame:
-    """Per establishment, the first row in file order among rows with id, year and ``value`` known."""
-    rows = clean.select(REC, ID, YEAR, value).where(
+    """Per establishment, the first row in file order among rows with id, year and ``value`` known.
+
+    In a panel with revisions merged in, inserted rows have no file position: they come after every
+    delivered row, in revision order."""
+    order = [REC] + (["rev_id"] if "rev_id" in clean.columns else [])
+    rows = clean.select(*order, ID, YEAR, value).where(
         F.col(ID).isNotNull() & F.col(YEAR).isNotNull() & F.col(value).isNotNull()
     )
-    return first_per_key(rows, [ID], REC)
+    return first_per_key(rows, [ID], order)
 
 
 def council_reports(clean: DataFrame) -> DataFrame:

@@ -161,3 +161,245 @@ ordered AS (SELECT variable, missing, total,
 SELECT CAST(row_number() OVER (ORDER BY missing DESC, listed) AS INTEGER) AS position, variable,
        CAST(missing AS BIGINT) AS missing, CAST(round_even(100.0 * missing / total, 0) AS DOUBLE) AS pct
 FROM ordered"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ", ".join(ctes) + " "
+
+
+_CC = _with(CLEAN)
+_RAW_COLS = ", ".join(study.RAW_COLUMNS)
+
+INGEST_SURVEY_FILE = _CC + f"SELECT {_RAW_COLS} FROM clean"
+
+CENSOR_COUNCIL_YEARS = _CC + """SELECT rec_no, fycoun_c,
+  CAST(CASE WHEN fycoun_c <= 1998 THEN 1998 WHEN fycoun_c = 9999 THEN 1998 WHEN fycoun_c <= 2021 THEN fycoun_c END AS INTEGER) AS fycoun
+FROM clean WHERE fycoun_c IS NOT NULL"""
+
+ESTABLISHMENT_AGE_AT_SURVEY = _CC + """SELECT rec_no, year, fyear_c,
+  CAST(CASE WHEN year >= fyear_c THEN year - fyear_c + 1 WHEN year < fyear_c THEN 0 END AS INTEGER) AS age,
+  CAST(CASE WHEN year >= fyear_c THEN 1 WHEN year < fyear_c THEN 0 END AS INTEGER) AS founded
+FROM clean"""
+
+TREATMENT_INDICATORS = _CC + """SELECT rec_no,
+  CASE WHEN wcounc_b IS NULL THEN NULL WHEN wcounc_b = 2 THEN 1 ELSE 0 END AS wcouncil,
+  CASE WHEN wagree_d IS NULL THEN NULL WHEN wagree_d = 2 THEN 1 ELSE 0 END AS wagree,
+  CASE WHEN wcounc_b IS NULL THEN NULL WHEN wcounc_b = 2 THEN 'WC' ELSE 'NoWC' END AS wcouncil_f,
+  CASE WHEN wagree_d IS NULL THEN NULL WHEN wagree_d = 2 THEN 'SA' ELSE 'NoSA' END AS wagree_f
+FROM clean"""
+
+PAY_MEASURES = _CC + f"""SELECT rec_no, CASE WHEN wsum_c <= 0 THEN NULL ELSE wsum_c END AS wsum,
+  CAST({_PAY} AS DOUBLE) AS average_pay,
+  CASE WHEN {_PAY} > 0 THEN ln({_PAY}) END AS average_pay_ln
+FROM clean"""
+
+WORKFORCE_SHARES = _CC + f"""SELECT rec_no, CASE WHEN {_EMPT} >= 1 THEN NULL ELSE {_EMPT} END AS empt, {_EMPW} AS empw FROM clean"""
+
+FIRM_SIZE_CLASSES = _CC + """SELECT rec_no, empt_c AS emp,
+  CASE WHEN empt_c <= 10 THEN 1 WHEN empt_c <= 50 THEN 2 WHEN empt_c <= 250 THEN 3 WHEN empt_c > 250 THEN 4 END AS firmsize,
+  CASE WHEN empt_c <= 10 THEN 'less10' WHEN empt_c <= 50 THEN 'less50' WHEN empt_c <= 250 THEN 'less250' WHEN empt_c > 250 THEN 'more250' END AS firmsize_f
+FROM clean"""
+
+PROFIT_LEVELS = _CC + """SELECT rec_no, CASE WHEN esitl_d BETWEEN 1 AND 5 THEN esitl_d END AS profit,
+  CASE esitl_d WHEN 5 THEN 'unsatisfactory' WHEN 4 THEN 'sufficient' WHEN 3 THEN 'satisfactory' WHEN 2 THEN 'good' WHEN 1 THEN 'very good' END AS profit_f,
+  CASE WHEN esitl_d BETWEEN 1 AND 5 THEN 6 - esitl_d END AS profit_level
+FROM clean"""
+
+_LEVEL_LIST = "[" + ", ".join(repr(s) for s in study.SECTOR_LEVELS) + "]"
+
+SECTOR_LEVELS = _with(CLEAN, SECTOR) + f"""SELECT rec_no,
+  CASE WHEN list_position({_LEVEL_LIST}, sector) IS NOT NULL THEN sector END AS sector,
+  CAST(list_position({_LEVEL_LIST}, sector) AS INTEGER) AS sector_level
+FROM sect"""
+
+FIRST_REPORT_PER_ESTABLISHMENT = _CC + f"""SELECT {_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY idnum ORDER BY rec_no) AS rn FROM clean WHERE idnum IS NOT NULL) WHERE rn = 1"""
+
+COUNCIL_YEAR_LEVELS = _with(CLEAN, COUNCIL_BODY.split("cgrid AS")[0].rstrip().rstrip(",")) + """SELECT
+  CAST(row_number() OVER (ORDER BY fycoun) AS INTEGER) AS position, CAST(fycoun AS INTEGER) AS fycoun
+FROM (SELECT DISTINCT fycoun FROM fw WHERE fycoun IS NOT NULL)"""
+
+FOUNDING_YEAR_BOUNDS = _with(CLEAN, ESTAB_BODY.split("bounds AS")[0].rstrip().rstrip(",")) + """SELECT
+  CAST(min(fyear_c) AS INTEGER) AS lo, CAST(max(fyear_c) AS INTEGER) AS hi, count(*) AS reports FROM fe"""
+
+RECORDS_PER_ESTABLISHMENT = """SELECT row_number() OVER (ORDER BY n DESC, idnum) AS position, idnum, n FROM (
+  SELECT idnum, count(*) AS n FROM survey_waves WHERE idnum IS NOT NULL GROUP BY idnum)"""
+
+ESTABLISHMENTS_WITH_MIN_RECORDS = """SELECT idnum FROM survey_waves WHERE idnum IS NOT NULL GROUP BY idnum HAVING count(*) >= 3"""
+
+RECORD_NUMBER_WITHIN_ESTABLISHMENT = """SELECT rec_no, idnum, year,
+  row_number() OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no) AS seq
+FROM survey_waves WHERE idnum IS NOT NULL"""
+
+GLOBAL_RECORD_NUMBER = """SELECT rec_no, idnum, year,
+  row_number() OVER (ORDER BY idnum NULLS LAST, year NULLS LAST, rec_no) AS row_number FROM survey_waves"""
+
+PREVIEW_INDUSTRY_CODES = _CC + """SELECT CAST(row_number() OVER (ORDER BY rec_no) AS INTEGER) AS position, idnum, brval_b, br93_d, br00_d, br09_d
+FROM (SELECT * FROM clean ORDER BY rec_no LIMIT 100)"""
+
+PANEL_ATTRITION_BY_YEAR = """WITH pairs AS (SELECT DISTINCT idnum, year FROM survey_waves WHERE idnum IS NOT NULL AND year IS NOT NULL),
+span AS (SELECT idnum, min(year) AS lo, max(year) AS hi FROM pairs GROUP BY idnum)
+SELECT p.year, count(*) AS present, count(*) FILTER (WHERE p.year = s.lo) AS entering,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM pairs q WHERE q.idnum = p.idnum AND q.year = p.year - 1)) AS continuing,
+  count(*) FILTER (WHERE p.year = s.hi) AS leaving
+FROM pairs p JOIN span s USING (idnum) GROUP BY p.year"""
+
+ESTABLISHMENT_PANEL_SUMMARY = """SELECT idnum, count(*) AS records, count(DISTINCT year) AS years, min(year) AS first_year,
+  max(year) AS last_year, CAST(max(year) - min(year) + 1 - count(DISTINCT year) AS INTEGER) AS gaps
+FROM survey_waves WHERE idnum IS NOT NULL GROUP BY idnum"""
+
+ESTABLISHMENT_YEAR_GRID = """WITH ids AS (SELECT DISTINCT idnum FROM survey_waves WHERE idnum IS NOT NULL),
+grid AS (SELECT idnum, CAST(y AS INTEGER) AS year FROM ids, range(1993, 2022) t(y))
+SELECT g.idnum, g.year, count(s.rec_no) AS records FROM grid g
+LEFT JOIN survey_waves s ON s.idnum = g.idnum AND s.year = g.year GROUP BY g.idnum, g.year"""
+
+DUPLICATE_DELIVERIES = """SELECT idnum, year, count(*) AS records, count(DISTINCT rec_no) AS distinct_records,
+  count(*) - count(DISTINCT rec_no) AS copies
+FROM survey_waves WHERE idnum IS NOT NULL AND year IS NOT NULL GROUP BY idnum, year HAVING count(*) > 1"""
+
+DEDUPE_DELIVERED_COPIES = f"SELECT DISTINCT ON (rec_no) {_RAW_COLS} FROM survey_waves"
+
+LATEST_REPORT_PER_ESTABLISHMENT_YEAR = _CC + f"""SELECT {_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY idnum, year ORDER BY received_at DESC, rec_no DESC) AS rn
+  FROM clean WHERE idnum IS NOT NULL AND year IS NOT NULL) WHERE rn = 1"""
+
+_SAMPLE_PREFIX = _with(CLEAN, SECTOR, DERIVED, ELIGIBLE_CORE, TIME_INDEX, SAMPLE_BODY)
+
+WAVES_OF_SAMPLE_ESTABLISHMENTS = _SAMPLE_PREFIX + f"SELECT {_RAW_COLS} FROM survey_waves WHERE idnum IN (SELECT idnum FROM sample)"
+
+EXPORT_SAMPLE_CSV = ANALYSIS_SAMPLE
+WRITE_SAMPLE_SNAPSHOT = ANALYSIS_SAMPLE
+
+COUNCIL_COVERAGE_BY_SECTOR_YEAR = _SAMPLE_PREFIX + """SELECT sector, year, count(*) AS rows,
+  count(*) FILTER (WHERE wcouncil = 1) AS council_rows, (count(*) FILTER (WHERE wcouncil = 1)) / count(*) AS council_share
+FROM sample GROUP BY sector, year"""
+
+PAY_BY_COUNCIL_AND_SECTOR = _SAMPLE_PREFIX + """SELECT sector, wcouncil, count(*) AS rows, avg(average_pay_ln) AS mean_ln_pay,
+  stddev_samp(average_pay_ln) AS sd_ln_pay, avg(average_pay) AS mean_pay FROM sample GROUP BY sector, wcouncil"""
+
+SAMPLE_CELLS_BY_SECTOR_SIZE = _SAMPLE_PREFIX + """SELECT sector, firmsize_f, count(*) AS rows, count(DISTINCT idnum) AS establishments,
+  avg(emp) AS mean_emp FROM sample GROUP BY sector, firmsize_f"""
+
+COUNCIL_ADOPTION_EVENTS = _SAMPLE_PREFIX + """, status AS (SELECT idnum, year, max(wcouncil) AS s FROM sample GROUP BY idnum, year),
+prev AS (SELECT a.idnum, a.year, a.s, (SELECT max(b.year) FROM status b WHERE b.idnum = a.idnum AND b.year < a.year) AS prev_year FROM status a)
+SELECT p.idnum, p.year, p.prev_year, CASE WHEN p.s > q.s THEN 'adopt' ELSE 'drop' END AS change
+FROM prev p JOIN status q ON q.idnum = p.idnum AND q.year = p.prev_year WHERE p.s <> q.s"""
+
+SAMPLE_FUNNEL = _SAMPLE_PREFIX + """SELECT 1 AS position, 'raw' AS stage, count(*) AS rows, count(DISTINCT idnum) AS establishments FROM survey_waves
+UNION ALL SELECT 2, 'eligible', count(*), count(DISTINCT idnum) FROM elig
+UNION ALL SELECT 3, 'complete', count(*), count(DISTINCT idnum) FROM nonnull
+UNION ALL SELECT 4, 'sample', count(*), count(DISTINCT idnum) FROM sample"""
+
+SECTOR_SWITCHERS = _with(CLEAN, SECTOR) + """SELECT idnum, CAST(count(DISTINCT sector) AS INTEGER) AS n_sectors,
+  list_sort(list(DISTINCT sector)) AS sectors
+FROM sect WHERE idnum IS NOT NULL AND sector IS NOT NULL GROUP BY idnum HAVING count(DISTINCT sector) >= 2"""
+
+FOUNDING_YEAR_CONFLICTS = _CC + """SELECT idnum, CAST(count(DISTINCT fyear_c) AS INTEGER) AS n_values, min(fyear_c) AS min_fyear,
+  max(fyear_c) AS max_fyear, arg_min(fyear_c, rec_no) AS first_fyear
+FROM clean WHERE idnum IS NOT NULL AND fyear_c IS NOT NULL GROUP BY idnum HAVING count(DISTINCT fyear_c) >= 2"""
+
+COUNCIL_STATUS_CONSISTENCY = _with(CLEAN, COUNCIL_BODY) + """SELECT
+  CASE WHEN c.wcounc_b IS NULL THEN NULL WHEN c.wcounc_b = 2 THEN 1 ELSE 0 END AS wcouncil, s.wcounc_b2, count(*) AS rows
+FROM clean c LEFT JOIN council s ON s.idnum = c.idnum AND s.year = c.year
+WHERE c.idnum IS NOT NULL AND c.year BETWEEN 1998 AND 2021 GROUP BY 1, 2"""
+
+UNMAPPED_INDUSTRY_CODES = _CC + """, codes AS (
+  SELECT 'br93_d' AS source_column, br93_d AS code, idnum FROM clean WHERE br93_d IS NOT NULL
+  UNION ALL SELECT 'br00_d', br00_d, idnum FROM clean WHERE br00_d IS NOT NULL
+  UNION ALL SELECT 'br09_d', br09_d, idnum FROM clean WHERE br09_d IS NOT NULL)
+SELECT source_column, code, count(*) AS rows, count(DISTINCT idnum) AS establishments FROM codes c
+WHERE NOT EXISTS (SELECT 1 FROM sector_rules r WHERE r.source_column = c.source_column AND r.code = c.code)
+GROUP BY source_column, code"""
+
+ITEM_NONRESPONSE_BY_YEAR = " UNION ALL ".join(
+    f"SELECT year, '{c}' AS variable, count(*) AS rows, count(*) FILTER (WHERE {c} = -9) AS no_answer, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS not_asked FROM survey_waves GROUP BY year"
+    for c in study.CODED_COLUMNS
+)
+
+_LABELLED = {"wcounc_b": "wcounc_label", "wagree_d": "wagree_label", "esitl_d": "esitl_label", "whire_b": "whire_label"}
+
+DECODE_VALUE_LABELS = "SELECT s.rec_no, " + ", ".join(
+    f"(SELECT trim(any_value(l.label), ' \t\n\r') FROM value_labels l WHERE l.variable = '{c}' AND l.code = s.{c}) AS {n}"
+    for c, n in _LABELLED.items()
+) + " FROM survey_waves s"
+
+QUARANTINE_INVALID_RECORDS = """WITH labelled AS (SELECT DISTINCT variable FROM value_labels WHERE variable <> 'fycoun_c'),
+vals AS (UNPIVOT (SELECT rec_no, """ + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in study.CODED_COLUMNS if c != "fycoun_c") + """ FROM survey_waves)
+         ON """ + ", ".join(c for c in study.CODED_COLUMNS if c != "fycoun_c") + """ INTO NAME variable VALUE code),
+reasons AS (
+  SELECT rec_no, 'missing_id' AS reason FROM survey_waves WHERE idnum IS NULL
+  UNION ALL SELECT rec_no, 'missing_year' FROM survey_waves WHERE year IS NULL
+  UNION ALL SELECT rec_no, 'year_out_of_range' FROM survey_waves WHERE year NOT BETWEEN 1993 AND 2021
+  UNION ALL SELECT rec_no, 'negative_wage' FROM survey_waves WHERE wsum_c < 0 AND wsum_c <> -9
+  UNION ALL SELECT rec_no, 'count_above_total' FROM survey_waves
+    WHERE empt_c IS NOT NULL AND emppt_c IS NOT NULL AND empw_c IS NOT NULL AND empt_c <> -9 AND emppt_c <> -9 AND empw_c <> -9
+      AND (emppt_c > empt_c OR empw_c > empt_c)
+  UNION ALL SELECT v.rec_no, 'unknown_code' FROM vals v WHERE v.variable IN (SELECT variable FROM labelled)
+    AND NOT EXISTS (SELECT 1 FROM value_labels l WHERE l.variable = v.variable AND l.code = v.code))
+SELECT DISTINCT rec_no, reason FROM reasons"""
+
+PAY_BY_COUNCIL_AGE = (
+    "WITH ep AS (" + ELIGIBLE_PANEL + """) SELECT council_spell, count(*) AS rows, count(DISTINCT idnum) AS establishments,
+  avg(average_pay_ln) AS mean_ln_pay, avg(wcouncil) AS council_share FROM ep WHERE council_spell IS NOT NULL GROUP BY council_spell"""
+)
+
+PAY_BY_ESTABLISHMENT_AGE = (
+    "WITH ep AS (" + ELIGIBLE_PANEL + """) SELECT CAST(floor(estab_spell / 10) * 10 AS INTEGER) AS age_band, count(*) AS rows,
+  count(DISTINCT idnum) AS establishments, avg(average_pay_ln) AS mean_ln_pay FROM ep WHERE estab_spell IS NOT NULL GROUP BY 1"""
+)
+
+FILL_SECTOR_GAPS = _with(CLEAN, SECTOR) + """SELECT rec_no, idnum, year, sector,
+  coalesce(last_value(sector IGNORE NULLS) OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           first_value(sector IGNORE NULLS) OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS sector_filled
+FROM sect WHERE idnum IS NOT NULL"""
+
+FILL_FOUNDING_YEARS = _CC + """SELECT rec_no, idnum, year,
+  last_value(fyear_c IGNORE NULLS) OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fyear_down,
+  coalesce(last_value(fycoun_c IGNORE NULLS) OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           first_value(fycoun_c IGNORE NULLS) OVER (PARTITION BY idnum ORDER BY year NULLS LAST, rec_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS fycoun_both
+FROM clean WHERE idnum IS NOT NULL"""
+
+# Revisions: the winner per key, then the upserted panel.
+WINNERS = """rv AS (SELECT *, lower(trim(action)) AS act FROM wave_revisions),
+win AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY idnum, year) AS revisions,
+          row_number() OVER (PARTITION BY idnum, year ORDER BY revised_at DESC, rev_id DESC) AS rn
+        FROM rv WHERE act IN ('update', 'delete')) WHERE rn = 1)"""
+
+_CODED = ", ".join(study.CODED_COLUMNS)
+REVISED = f"""revised AS (
+  SELECT {_RAW_COLS}, CAST(NULL AS BIGINT) AS rev_id FROM survey_waves s
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.idnum = s.idnum AND w.year = s.year)
+  UNION ALL
+  SELECT (SELECT min(s.rec_no) FROM survey_waves s WHERE s.idnum = w.idnum AND s.year = w.year) AS rec_no,
+         w.idnum, w.year, w.revised_at AS received_at, {', '.join('w.' + c for c in study.CODED_COLUMNS)},
+         CAST(NULL AS VARCHAR) AS activity_txt, w.rev_id
+  FROM win w WHERE w.act = 'update')"""
+
+APPLY_WAVE_REVISIONS = _with(WINNERS, REVISED) + "SELECT * FROM revised"
+
+REVISION_AUDIT = _with(WINNERS) + """SELECT w.idnum, w.year, w.revisions, w.rev_id AS winner_rev_id, w.act AS winner_action,
+  (SELECT count(*) FROM survey_waves s WHERE s.idnum = w.idnum AND s.year = w.year) AS original_records,
+  CASE WHEN w.act = 'update' AND (SELECT count(*) FROM survey_waves s WHERE s.idnum = w.idnum AND s.year = w.year) > 0 THEN 'replaced'
+       WHEN w.act = 'update' THEN 'inserted'
+       WHEN (SELECT count(*) FROM survey_waves s WHERE s.idnum = w.idnum AND s.year = w.year) > 0 THEN 'withdrawn'
+       ELSE 'nothing' END AS outcome
+FROM win w"""
+
+REVISED_ANALYSIS_SAMPLE = (
+    _with(WINNERS, REVISED, _clean_cte("revised"), SECTOR, DERIVED, ELIGIBLE_CORE, TIME_INDEX, SAMPLE_BODY)
+    + "SELECT * FROM sample"
+)
+
+# Streams end in the same tables as their batch counterparts.
+STREAM_INGEST_WAVES = _CC + f"SELECT DISTINCT ON (rec_no) {_RAW_COLS} FROM clean"
+STREAM_LATEST_REPORT = LATEST_REPORT_PER_ESTABLISHMENT_YEAR
+STREAM_MISSING_PROFILE = MISSING_PROFILE
+STREAM_QUARANTINE_INVALID_RECORDS = QUARANTINE_INVALID_RECORDS
+STREAM_REVISION_MERGE = APPLY_WAVE_REVISIONS
+STREAM_ANALYSIS_SAMPLE = ANALYSIS_SAMPLE
+STREAM_COUNCIL_SPELLS = COUNCIL_SPELLS
+STREAM_WAVE_ARRIVALS = """SELECT year, CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS delivery_month,
+  count(DISTINCT rec_no) AS records,
+  count(DISTINCT rec_no) FILTER (WHERE (received_at AT TIME ZONE 'UTC') >= make_timestamp(year + 1, 7, 1, 0, 0, 0)) AS late
+FROM survey_waves GROUP BY 1, 2"""

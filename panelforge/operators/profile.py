@@ -14,10 +14,18 @@ def missing_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     One aggregate computes every count map-side; the 11-or-so result rows are then unpivoted and
     ordered. Ties keep the listed column order.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__total"),
-        *[F.count_if(F.col(c).isNull() | (F.isnan(F.col(c)) if _is_float(df, c) else F.lit(False))).alias(c) for c in cols],
-    )
+    return profile_from_counts(df.agg(*missing_count_columns(df, cols)), cols)
+
+
+def missing_count_columns(df: DataFrame, cols: Sequence[str]) -> list:
+    """Aggregate expressions: the row total ``__total`` and one missing count per column."""
+    return [F.count(F.lit(1)).alias("__total")] + [
+        F.count_if(F.col(c).isNull() | (F.isnan(F.col(c)) if _is_float(df, c) else F.lit(False))).alias(c) for c in cols
+    ]
+
+
+def profile_from_counts(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Turn one row of missing counts (see :func:`missing_count_columns`) into the ordered profile."""
     stacked = counts.select(
         "__total",
         F.explode(

@@ -60,10 +60,19 @@ def _first_reports(clean: DataFrame, value: str) -> DataFrame:
     return first_per_key(rows, [ID], order)
 
 
+def council_first_reports(clean: DataFrame) -> DataFrame:
+    """Per establishment, its first record in file order with a council founding year."""
+    return _first_reports(clean, "fycoun_c")
+
+
 def council_reports(clean: DataFrame) -> DataFrame:
     """One row per establishment with a council report: the censored founding year, and that year
     again as ``fycoun`` only when the report was made inside the council grid (else NULL)."""
-    rep = _first_reports(clean, "fycoun_c")
+    return censor_council_reports(council_first_reports(clean))
+
+
+def censor_council_reports(rep: DataFrame) -> DataFrame:
+    """Censor first council reports (``idnum, year, fycoun_c``) into the council grid."""
     c = censor_year(F.col("fycoun_c"), study.COUNCIL_FIRST_YEAR, study.COUNCIL_LAST_YEAR, study.COUNCIL_LONG_AGO)
     on_grid = F.col(YEAR).between(study.COUNCIL_FIRST_YEAR, study.COUNCIL_LAST_YEAR)
     return rep.select(ID, F.col(YEAR).alias("report_year"), c.alias("censored"), F.when(on_grid, c).alias("fycoun"))
@@ -93,7 +102,12 @@ def _council_columns(year, fycoun):
 
 def council_spells(clean: DataFrame) -> DataFrame:
     """Council age and presence per reporting establishment and year of the 1998-2021 grid."""
-    rep = council_reports(clean)
+    return council_spells_from_reports(council_first_reports(clean))
+
+
+def council_spells_from_reports(first_reports: DataFrame) -> DataFrame:
+    """The council grid from first council reports (``idnum, year, fycoun_c``)."""
+    rep = censor_council_reports(first_reports)
     years = F.sequence(F.lit(study.COUNCIL_FIRST_YEAR), F.lit(study.COUNCIL_LAST_YEAR))
     grid = rep.select(ID, "fycoun", F.explode(years).alias(YEAR))
     return grid.select(ID, F.col(YEAR).cast("int").alias(YEAR), *_council_columns(F.col(YEAR), F.col("fycoun")))
@@ -234,18 +248,26 @@ def with_time_index(eligible: DataFrame, scope: str = "global") -> DataFrame:
 
 def complete_sample_rows(clean: DataFrame, rules: DataFrame, scope: str = "global") -> DataFrame:
     """Eligible records with ``time``, projected to the 16 sample columns, with incomplete rows dropped."""
-    indexed = with_time_index(eligible_records(clean, rules), scope)
+    return complete_from_eligible(eligible_records(clean, rules), scope)
+
+
+def complete_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFrame:
+    indexed = with_time_index(eligible, scope)
     return complete_cases(indexed.select(*study.SAMPLE_COLUMNS))
 
 
+def sample_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFrame:
+    """The analysis sample from eligible records (whose ids define the time-index ranks)."""
+    complete = complete_from_eligible(eligible, scope)
+    kept = min_observations(complete, [ID], study.MIN_OBSERVATIONS)
+    return with_levels(kept.select(*study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
+
+
 def analysis_sample(raw: DataFrame, rules: DataFrame, scope: str = "global") -> DataFrame:
     """Raw delivery to the 16-column analysis sample: complete establishment-years of establishments
     with at least three such rows, with factor level orders stored as column metadata."""
     require_columns(raw, study.REQUIRED_NUMERIC, numeric=True)
-    clean = clean_panel(raw)
-    complete = complete_sample_rows(clean, rules, scope)
-    kept = min_observations(complete, [ID], study.MIN_OBSERVATIONS)
-    return with_levels(kept.select(*study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
+    return sample_from_eligible(eligible_records(clean_panel(raw), rules), scope)
 
 
 def sector_level(df: DataFrame) -> DataFrame:

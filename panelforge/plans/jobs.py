@@ -243,3 +243,17 @@ def write_sample_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "sample-snapshot")
     write_snapshot(analysis_sample(spark, folder), path)
     return read_snapshot(spark, path)
+
+
+STATA_COLUMNS = ["rec_no", "idnum", "year"] + study.CODED_COLUMNS
+
+
+def ingest_stata(spark: SparkSession, path: str, rows_per_split: int = 1 << 20) -> DataFrame:
+    """Read survey deliveries stored as Stata files: the record number, keys and 18 coded columns,
+    typed as in the Parquet delivery, with -9 and every Stata missing code as NULL."""
+    from panelforge.functions.missing import sentinel_to_null
+    from panelforge.sources.stata import read_stata
+    from panelforge.sources.tables import cast_to_raw_schema
+
+    raw = read_stata(spark, path, columns=STATA_COLUMNS, rows_per_split=rows_per_split)
+    return sentinel_to_null(cast_to_raw_schema(raw.select(*STATA_COLUMNS)), study.NO_ANSWER)

@@ -91,7 +91,7 @@ def two_way_effects(df: DataFrame, variables: Sequence[str], entity: str, period
     period_index = {p: i for i, p in enumerate(periods)}
     cells = df.groupBy(entity, F.col(period).alias("__p")).agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"__s_{v}") for v in variables]
-    )
+    ).checkpoint(eager=True)
     a, r = _absorb_partials(cells, entity, period_index, variables)
     b = np.linalg.lstsq(a, r.T, rcond=None)[0].T if len(periods) else np.zeros((len(variables), 0))
     spark = df.sparkSession

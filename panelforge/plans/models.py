@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from panelforge import study
 from panelforge.operators.regression import random_intercept_reml, two_way_fitted, within_two_way
 from panelforge.plans import panel
+from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import read_rules, read_survey
 
 ID, YEAR = study.ENTITY, study.PERIOD
@@ -18,7 +19,9 @@ FE_TERMS = ["wcouncil", "wagree", "empt", "empw", "firmsize_2", "firmsize_3", "f
 
 
 def _sample(spark, folder):
-    return panel.analysis_sample(read_survey(spark, folder), read_rules(spark, folder))
+    """The analysis sample, checkpointed once: every model makes several passes over it."""
+    ensure_checkpoint_dir(spark)
+    return panel.analysis_sample(read_survey(spark, folder), read_rules(spark, folder)).checkpoint(eager=True)
 
 
 def _with_size_dummies(df: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def random_intercept_pay_model(spark: SparkSession, folder: str) -> DataFrame:
 def paper_model_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The paper's tables in long form: descriptive means by council status, the within-establishment
     council effect and the random-intercept model. Columns: table, term, group, estimate, rows."""
-    sample = _sample(spark, folder).cache()
+    sample = _sample(spark, folder)
     described = ["average_pay", "average_pay_ln", "wagree", "emp", "empt", "empw"]
     desc = sample.groupBy("wcouncil_f").agg(
         F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in described]

@@ -25,7 +25,7 @@ from panelforge.functions.missing import null_when, sentinel_to_null
 from panelforge.functions.recode import bin_right_closed, censor_year, code_indicator, post_event_flag, spell_length
 from panelforge.operators.frame import complete_cases, require_columns
 from panelforge.operators.keyed import first_per_key, min_observations
-from panelforge.operators.numbering import dense_rank_keys
+from panelforge.operators.numbering import dense_rank_keys, global_row_number
 from panelforge.operators.sectors import harmonize_codes
 
 ID, YEAR, REC = study.ENTITY, study.PERIOD, study.RECORD
@@ -257,10 +257,30 @@ def complete_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFr
 
 
 def sample_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFrame:
-    """The analysis sample from eligible records (whose ids define the time-index ranks)."""
-    complete = complete_from_eligible(eligible, scope)
-    kept = min_observations(complete, [ID], study.MIN_OBSERVATIONS)
-    return with_levels(kept.select(*study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
+    """The analysis sample from eligible records (whose ids define the time-index ranks).
+
+    A row is complete when its 15 non-time columns are known and its year lies in the index window
+    (the only way ``time`` can be missing). One aggregate per establishment therefore gives both the
+    id set to rank and the number of complete rows, and a single join attaches the rank while
+    keeping establishments with at least three complete rows.
+    """
+    rows = eligible.select(*[c for c in study.SAMPLE_COLUMNS if c != "time"])
+    complete = F.col(YEAR).between(study.INDEX_FIRST_YEAR, study.INDEX_LAST_YEAR)
+    for f in rows.schema.fields:
+        known = F.col(f.name).isNotNull()
+        if f.dataType.typeName() in ("double", "float"):
+            known = known & ~F.isnan(F.col(f.name))
+        complete = complete & known
+    per_id = rows.groupBy(ID).agg(F.count_if(complete).alias("__n"))
+    if scope == "global":
+        per_id = global_row_number(per_id, [F.col(ID).asc_nulls_last()], "__rank")
+        rank = F.col("__rank")
+    else:
+        rank = None
+    keep = per_id.where(F.col("__n") >= study.MIN_OBSERVATIONS).drop("__n")
+    kept = rows.where(complete).join(keep, ID)
+    out = kept.withColumn("time", _time_expr(rank, F.col(YEAR), scope))
+    return with_levels(out.select(*study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
 
 
 def analysis_sample(raw: DataFrame, rules: DataFrame, scope: str = "global") -> DataFrame:

@@ -25,6 +25,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The derived measures and completeness tests collapse into one wide expression per stage. A
+    # generated method above 8000 bytes of bytecode is never JIT-compiled by the JVM and runs
+    # interpreted, several times slower than Spark's per-operator code; this limit makes Spark fall
+    # back for exactly those stages.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 
 # Largest number of periods the absorbed system may have (the system is periods x periods).
 MAX_PERIODS = 2000
+# Cells per dense (entities x periods) block inside a task: about 16 MB of doubles.
+BLOCK_CELLS = 2_000_000
 
 
 def _periods(df: DataFrame, period: str) -> list:
@@ -54,18 +56,30 @@ def _absorb_partials(cells: DataFrame, entity: str, period_index: dict, variable
         pdf = pd.concat(frames, ignore_index=True)
         if pdf.empty:
             return
+        # Entities as dense codes (a NULL entity is a group of its own), cells sorted by entity so
+        # that blocks of whole entities become dense (entities x periods) matrices.
+        codes, _ = pd.factorize(pdf["__e"], use_na_sentinel=False)
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        cols = pdf["__p"].map(pos).to_numpy(dtype=np.int64)[order]
+        counts = pdf["__n"].to_numpy(dtype=float)[order]
+        sums = [pdf[f"__s_{v}"].to_numpy(dtype=float)[order] for v in variables]
         a = np.zeros((t, t))
         r = np.zeros((k, t))
-        for _, g in pdf.groupby("__e", sort=False, dropna=False):
-            idx = np.array([pos[p] for p in g["__p"]])
-            w = np.zeros(t)
-            np.add.at(w, idx, g["__n"].to_numpy(dtype=float))
-            ni = w.sum()
-            a += np.diag(w) - np.outer(w, w) / ni
-            for j, v in enumerate(variables):
-                sums = np.zeros(t)
-                np.add.at(sums, idx, g[f"__s_{v}"].to_numpy(dtype=float))
-                r[j] += sums - w * (sums.sum() / ni)
+        n_entities = int(codes[-1]) + 1
+        block = max(1, BLOCK_CELLS // max(t, 1))
+        for start in range(0, n_entities, block):
+            lo, hi = np.searchsorted(codes, [start, start + block])
+            rows_ = codes[lo:hi] - start
+            size = int(rows_[-1]) + 1
+            w = np.zeros((size, t))
+            np.add.at(w, (rows_, cols[lo:hi]), counts[lo:hi])
+            ni = w.sum(axis=1)
+            a += np.diag(w.sum(axis=0)) - (w / ni[:, None]).T @ w
+            for j in range(k):
+                sv = np.zeros((size, t))
+                np.add.at(sv, (rows_, cols[lo:hi]), sums[j][lo:hi])
+                r[j] += sv.sum(axis=0) - (w * (sv.sum(axis=1) / ni)[:, None]).sum(axis=0)
         yield pd.DataFrame({"a": [a.ravel().tolist()], "r": [r.ravel().tolist()]})
 
     parts = (

@@ -19,9 +19,13 @@ FE_TERMS = ["wcouncil", "wagree", "empt", "empw", "firmsize_2", "firmsize_3", "f
 
 
 def _sample(spark, folder):
-    """The analysis sample, checkpointed once: every model makes several passes over it."""
+    """The analysis sample, checkpointed once: every model makes several passes over it.
+
+    No model uses the time index, so the sample is built with the per-establishment index: the same
+    rows, without the global numbering pass over establishments."""
     ensure_checkpoint_dir(spark)
-    return panel.analysis_sample(read_survey(spark, folder), read_rules(spark, folder)).checkpoint(eager=True)
+    sample = panel.analysis_sample(read_survey(spark, folder), read_rules(spark, folder), scope="entity")
+    return sample.checkpoint(eager=True)
 
 
 def _with_size_dummies(df: DataFrame) -> DataFrame:

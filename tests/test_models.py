@@ -98,3 +98,14 @@ def test_model_tables(spark):
     paper = models.paper_model_estimates(spark, folder)
     assert {r.table for r in paper.select("table").distinct().collect()} == {"descriptives", "within_fe", "random_intercept"}
     assert paper.where(F.col("estimate").isNull() & (F.col("table") == "descriptives")).count() == 0
+
+
+def test_absorption_in_many_small_blocks_equals_least_squares(spark, sample, monkeypatch):
+    from panelforge.operators import regression
+
+    # A few establishments per block, so every task sums many blocks.
+    monkeypatch.setattr(regression, "BLOCK_CELLS", 50)
+    fit = two_way_fitted(sample, "average_pay_ln", "idnum", "year").toPandas()
+    x = _dummies(fit.idnum.tolist(), fit.year.tolist())
+    beta = np.linalg.lstsq(x, fit.average_pay_ln.values, rcond=None)[0]
+    assert np.abs(x @ beta - fit.fitted.values).max() < 1e-9

@@ -9,7 +9,7 @@ backwards from the end of the word.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -19,11 +19,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.rolling import blocks as text_blocks
 from panelforge.sources.tables import read_table
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 300_000
 CACHED_LENGTH = 64
+BLOCK_BYTES = 8_000_000
 
 
 class PieceEncoder:
@@ -49,11 +52,11 @@ class PieceEncoder:
         # Where a character only ever starts pieces, no piece crosses the place before it: texts can be
         # cut there and the parts encoded one by one.
         inner = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a != b}
-        starts = re.escape("".join(sorted({SPACE, *map(chr, range(128))} - inner)))
-        self.words = re.compile(f"[{starts}]+[^{starts}]*|[^{starts}]+" if starts else "(?s:.+)")
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.starts = np.array([chr(b) not in inner for b in range(128)] + [False] * 128)
+        self.space_starts = SPACE not in inner
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short string by the definition: merge the best-scored pair, leftmost first."""
@@ -65,20 +68,28 @@ class PieceEncoder:
             k = min(pairs)[1]
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
-    def _fits(self, left: int, right: int) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay as they are when they stand side by side."""
         a, b = self.pieces[left], self.pieces[right]
-        return self.merged(a + b) == [a, b]
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        self.pairs[left, right] = known = self.merged(a + b) == [a, b]
+        return known
 
     def word(self, word: str) -> list[int]:
+        """The ids of one word, from the last token of each of its prefixes."""
         last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        fits = self.fits
+        pairs, fits, done = self.pairs, self.fits, -1
         for end, found in self.automaton.iter(word):
-            if last[end + 1] is None:
+            if end != done:
                 # A prefix that ends in an unknown character has no entry: anything may follow it.
                 left = last[end + 1 - found[1]]
-                if left is None or fits(left[0], found[0]):
-                    last[end + 1] = found
+                if left is not None:
+                    pair = left[0], found[0]
+                    known = pairs.get(pair)
+                    if not (fits(*pair) if known is None else known):
+                        continue
+                last[end + 1], done = found, end
         ids, at = [], len(word)
         while at:
             if last[at] is None:
@@ -86,23 +97,47 @@ class PieceEncoder:
                 data = word[at].encode()
                 ids += [self.bytes[b] for b in reversed(data)] if self.bytes else [self.unknown]
             else:
-                ids.append(last[at][0])
-                at -= last[at][1]
+                token, length = last[at]
+                ids.append(token)
+                at -= length
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.known
-        for word in self.words.findall(self.normalize(text)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.older.get(word) or self.word(word)
-                if len(word) <= CACHED_LENGTH:
-                    if len(known) >= CACHED_WORDS:
-                        self.older, self.known = known, (known := {})
-                    known[word] = ids
-            out += ids
-        return out
+    def known_word(self, word: str) -> bytes:
+        """The ids of a word as packed 32-bit numbers, from the cache if it is there."""
+        ids = self.known.get(word) or self.older.get(word)
+        if ids is None:
+            ids = array("i", self.word(word)).tobytes()
+            if len(word) <= CACHED_LENGTH:
+                if len(self.known) >= CACHED_WORDS:
+                    self.older, self.known = self.known, {}
+                self.known[word] = ids
+        return ids
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. All texts are cut into words together, and every different word is encoded once."""
+        joined = pa.array([self.normalize(t) for t in texts], pa.large_string())
+        _, offsets, data = joined.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+        data = np.frombuffer(data, np.uint8)[: offsets[-1]] if data else np.empty(0, np.uint8)
+        starts = self.starts[data]
+        if self.space_starts:
+            mark = [np.roll(data == b, -k) for k, b in enumerate(SPACE.encode())]
+            at = np.flatnonzero(mark[0] & mark[1] & mark[2])
+            for k in range(3):
+                starts[at + k] = True
+        cut = np.append(starts, True)
+        cut[1:-1] &= ~starts[:-1]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        words = [self.known_word(w) for w in parts.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
+        flat = np.frombuffer(b"".join(words), np.int32)
+        # Put each part's ids in place: they lie in ``flat`` from where its word begins.
+        word = parts.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(cuts, offsets)], pa.int32()), ids)
 
 
 @lru_cache(maxsize=2)
@@ -120,10 +155,9 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        ids = [np.array(encoder.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        parts = text_blocks([pa.record_batch([texts], ["text"])], "text", BLOCK_BYTES)
+        blocks = [_encoder(model).encode([t or "" for t in b.column("text").to_pylist()]) for b in parts]
+        return pa.concat_arrays(blocks or [pa.array([], pa.list_(pa.int32()))])
 
     return encode(text)
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.rolling import LOWER, blocks, covered, member, windows, words
+from panelforge.llm.rolling import LOWER, blocks, covered, member, runs, windows, words
 from panelforge.sources.tables import read_table
 
 MIN_TILE = 5
@@ -78,7 +78,7 @@ def leaks(texts: pa.Array, items: Items, min_coverage: float) -> list[tuple[int,
     starts, hashes = starts[shared], hashes[shared]
     low, high = (np.searchsorted(items.runs, hashes, side) for side in ("left", "right"))
     # Every (run in a text, equal run of an item); an item's runs that no text shares play no part.
-    which = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+    which = runs(low, high - low)
     text, item = found.texts[np.repeat(starts, high - low)], items.item[which]
     pairs = text * len(items.ids) + item
     order = np.argsort(pairs, kind="stable")

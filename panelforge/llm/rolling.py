@@ -49,9 +49,12 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def windows(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` values, by where it starts."""
-    starts = np.arange(max(0, len(values) - size + 1))
-    return spans(values, starts, starts + size)
+    """Hash of every run of ``size`` values, by where it starts; the same as ``spans`` gives."""
+    n = max(0, len(values) - size + 1)
+    up, down = powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n] + np.uint64(size)) if n else np.empty(0, np.uint64)
 
 
 @dataclass
@@ -138,6 +141,11 @@ def member(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``start``, ``start + 1`` ... of every run, one run after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     """Which of ``length`` places lie in a window of ``size`` that begins at one of ``starts``."""
     edges = np.zeros(length + 1, np.int64)

@@ -168,7 +168,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
         library = _library(model)
-        return pa.array([library.decode(a.as_py() or []) for a in arrays], pa.string())
+        ends, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
+        return pa.array([library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(ids)
 

@@ -99,7 +99,7 @@ def _distinct(found: Samples) -> tuple[np.ndarray, np.ndarray]:
     return keys, (keys.astype(np.uint32) & ~np.uint32(1)) | (n > 1)
 
 
-def _to_compare(found: Samples, buckets: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _to_compare(found: Samples, buckets: int, finer: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The samples to compare with other slices, by seed: one of each different stretch, and their bucket edges."""
     keys, _ = _distinct(found)
     edges, hit = bucket_edges(keys, buckets), np.zeros(len(keys), bool)
@@ -108,7 +108,7 @@ def _to_compare(found: Samples, buckets: int, answers: pa.Table) -> tuple[np.nda
     _, one = np.unique(found.whole, return_index=True)
     one = one[member(found.seeds[one], keys[hit])]
     one = one[np.lexsort((one, found.seeds[one]))]
-    return one, bucket_edges(found.seeds[one], buckets)
+    return one, bucket_edges(found.seeds[one], finer)
 
 
 def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
@@ -121,6 +121,7 @@ def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", bat
     """
     ensure_checkpoint_dir(docs.sparkSession)
     slices, buckets = into_slices(docs, doc, text)
+    finer = 4 * buckets  # stretches of text take more room than suffixes
     number = lambda rows: rows["doc_id"].combine_chunks().fill_null(2**63 - 1).to_numpy()
 
     def sample(slice_id: int, rows: pa.Table) -> pa.Table:
@@ -136,7 +137,7 @@ def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", bat
 
     def send(slice_id: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = Samples(rows["text"])
-        one, edges = _to_compare(found, buckets, answers)
+        one, edges = _to_compare(found, buckets, finer, answers)
         first, size = found.first[one], found.last[one] + LENGTH - found.first[one]
         of_text = np.searchsorted(found.offsets, first, side="right") - 1
         sent = pack(slice_id, edges, found.seeds[one], found.whole[one], number(rows)[of_text], first, size)
@@ -159,7 +160,8 @@ def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", bat
         place = np.cumsum(n) - n
         gone[runs(place[earliest], n[earliest])] = False
         look = earliest[repeated(seeds[earliest])]
-        hashes = windows(data.astype(np.uint64), LENGTH)[runs(begin[look], n[look])]
+        hashes = windows(data[runs(begin[look], size[look])].astype(np.uint64), LENGTH)
+        hashes = hashes[runs(np.cumsum(size[look]) - size[look], n[look])]
         _, one = np.unique(hashes, return_index=True)
         later = np.ones(len(hashes), bool)
         later[one] = False
@@ -174,7 +176,7 @@ def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", bat
     def cut(slice_id: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = Samples(rows["text"])
         asked = answers.filter(pc.is_valid(answers["bits"]))
-        one, edges = _to_compare(found, buckets, asked)
+        one, edges = _to_compare(found, buckets, finer, asked)
         n = found.last - found.first + 1
         # Every stretch but the first of its kind in the slice repeats an earlier one.
         _, kinds = np.unique(found.whole, return_index=True)

@@ -26,7 +26,7 @@ def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the base, and of its inverse modulo 2**64."""
     global _powers
     if _powers.shape[1] < n:
-        size = max(n, 2 * _powers.shape[1])
+        size = n + n // 4
         steps = np.array([[BASE], [pow(BASE, -1, 2**64)]], np.uint64).repeat(size, axis=1)
         steps[:, 0] = 1
         _powers = np.multiply.accumulate(steps, axis=1)
@@ -48,13 +48,16 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def windows(values: np.ndarray, size: int) -> np.ndarray:
+def windows(values: np.ndarray, size: int, at_once: int = 1 << 19) -> np.ndarray:
     """Hash of every run of ``size`` values, by where it starts; the same as ``spans`` gives."""
-    n = max(0, len(values) - size + 1)
-    up, down = powers(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[size:] - sums[:n]) * down[:n] + np.uint64(size)) if n else np.empty(0, np.uint64)
+    out = np.empty(max(0, len(values) - size + 1), np.uint64)
+    for start in range(0, len(out), at_once):
+        n = min(at_once, len(out) - start)
+        up, down = powers(n + size)
+        sums = np.zeros(n + size, np.uint64)
+        np.cumsum(values[start : start + n + size - 1] * up[:-1], out=sums[1:])
+        out[start : start + n] = mix((sums[size:] - sums[:n]) * down[:n] + np.uint64(size))
+    return out
 
 
 @dataclass

@@ -38,8 +38,7 @@ class Samples:
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = text_bytes(texts)
-        values = self.data.astype(np.uint64)
-        hashes = windows(values, SEED)
+        hashes = windows(self.data, SEED)
         # The place in the low bits makes every value different: of equal hashes the leftmost counts.
         lowest, reach = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64), 1
         span = LENGTH - SEED + 1
@@ -53,7 +52,7 @@ class Samples:
         new = np.flatnonzero(np.diff(places, prepend=-1))
         self.first, self.last = starts[new], starts[np.append(new[1:], len(starts))[: len(new)] - 1]
         self.seeds = hashes[places[new]]
-        self.whole = mix(spans(values, self.first, self.last + LENGTH) + (places[new] - self.first).astype(np.uint64))
+        self.whole = mix(spans(self.data.astype(np.uint64), self.first, self.last + LENGTH) + (places[new] - self.first).astype(np.uint64))
 
 
 def _merge(rows: pa.Table) -> pa.Table:
@@ -160,7 +159,7 @@ def remove_earlier(docs: DataFrame, doc: str = "doc_id", text: str = "text", bat
         place = np.cumsum(n) - n
         gone[runs(place[earliest], n[earliest])] = False
         look = earliest[repeated(seeds[earliest])]
-        hashes = windows(data[runs(begin[look], size[look])].astype(np.uint64), LENGTH)
+        hashes = windows(data[runs(begin[look], size[look])], LENGTH)
         hashes = hashes[runs(np.cumsum(size[look]) - size[look], n[look])]
         _, one = np.unique(hashes, return_index=True)
         later = np.ones(len(hashes), bool)

@@ -171,7 +171,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
         ends, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
         return pa.array([library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
-    return decode(ids)
+    # A function right on top of another's result would have Spark run the inner one once for each use.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def read_model(path: str | None = None) -> bytes:

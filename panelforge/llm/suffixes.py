@@ -51,7 +51,7 @@ class Samples:
         places = (lowest[starts] & PLACE).astype(np.int64)
         new = np.flatnonzero(np.diff(places, prepend=-1))
         self.first, self.last = starts[new], starts[np.append(new[1:], len(starts))[: len(new)] - 1]
-        self.seeds = hashes[places[new]]
+        self.seeds = mix(hashes[places[new]])  # chosen hashes are low ones; scrambled, they spread over all buckets
         self.whole = mix(spans(self.data.astype(np.uint64), self.first, self.last + LENGTH) + (places[new] - self.first).astype(np.uint64))
 
 

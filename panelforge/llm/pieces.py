@@ -150,14 +150,24 @@ def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _encode(texts: pa.Array, model: bytes) -> pa.ListArray:
+    parts = text_blocks([pa.record_batch([texts], ["text"])], "text", BLOCK_BYTES)
+    blocks = [_encoder(model).encode([t or "" for t in b.column("text").to_pylist()]) for b in parts]
+    return pa.concat_arrays(blocks or [pa.array([], pa.list_(pa.int32()))])
+
+
+def _decode(arrays: pa.ListArray, model: bytes) -> pa.Array:
+    library = _library(model)
+    ends, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
+    return pa.array([library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Token ids of ``text`` as an array. NULL and empty texts give an empty array."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = text_blocks([pa.record_batch([texts], ["text"])], "text", BLOCK_BYTES)
-        blocks = [_encoder(model).encode([t or "" for t in b.column("text").to_pylist()]) for b in parts]
-        return pa.concat_arrays(blocks or [pa.array([], pa.list_(pa.int32()))])
+        return _encode(texts, model)
 
     return encode(text)
 
@@ -167,12 +177,20 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        library = _library(model)
-        ends, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
-        return pa.array([library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        return _decode(arrays, model)
+
+    return decode(ids)
+
+
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``(ids, decoded)`` of ``text`` as a struct, in one step: the ids need not travel to be decoded."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, model)
+        return pa.StructArray.from_arrays([ids, _decode(ids, model)], ["ids", "decoded"])
 
-    # A function right on top of another's result would have Spark run the inner one once for each use.
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    return both(text)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -184,8 +202,8 @@ def read_model(path: str | None = None) -> bytes:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, decode them again, and report digests of the ids and of the decoded text."""
     model = read_model()
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+    coded = read_table(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), model).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.benchmarks import drop_leaks
 from panelforge.llm.jaccard import keep_one_of_each
-from panelforge.llm.pieces import decode_pieces, encode_pieces, read_model
+from panelforge.llm.pieces import encode_and_decode, read_model
 from panelforge.llm.secrets import redact_secrets
 from panelforge.llm.toxicity import drop_toxic
 from panelforge.session import work_folder
@@ -40,10 +40,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts: ``(doc_id, lang, source, ids, lossless)``. ``lossless``: the ids decode to the very text."""
-    model = read_model()
-    encoded = docs.withColumn("ids", encode_pieces(F.col("text"), model))
-    same = decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", same.alias("lossless"))
+    coded = docs.withColumn("coded", encode_and_decode(F.col("text"), read_model()))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", "coded.ids", same.alias("lossless"))
 
 
 STAGES = [

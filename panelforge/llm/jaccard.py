@@ -24,7 +24,7 @@ from panelforge.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-TREE_BYTES = 16_000_000
+TREE_BYTES = 8_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -206,19 +206,22 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     rare = firsts.select("row", F.explode("rare").alias("gram"))
     hubs = rare.groupBy("gram").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     families = connected_components(rare.join(hubs, "gram").select(F.col("row").alias("a"), F.col("hub").alias("b")))
-    members = firsts.join(families.withColumnsRenamed({"node": "row", "root": "family"}), "row").select("row", "n", "family", "grams")
+    sizes = firsts.select("row", F.octet_length("grams").alias("bytes"))
+    members = families.withColumnsRenamed({"node": "row", "root": "family"}).join(sizes, "row")
 
-    # A tree takes many small families, or two parts of a large one; all pairs of its parts meet.
-    width = members.groupBy("family").agg(F.sum(F.octet_length("grams")).alias("bytes"))
+    # A tree takes many small families, or two parts of a large one; all pairs of its parts meet. Places
+    # are worked out on row numbers alone, so that the sets themselves move as little as possible.
+    width = members.groupBy("family").agg(F.sum("bytes").alias("bytes"))
     total = width.agg(F.sum("bytes")).first()[0] or 0
     parts = F.ceil(F.col("bytes") / TREE_BYTES)
     part = F.pmod(F.xxhash64("row"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(part, k).alias("x"), F.greatest(part, k).alias("y")))
     alone = F.struct(F.pmod(F.xxhash64("family"), F.lit(total // TREE_BYTES + 1)).alias("x"), F.lit(-1).cast("long").alias("y"))
-    trees = members.join(width.select("family", parts.alias("parts")), "family").select(
-        "row", "n", "family", "grams", F.when(F.col("parts") > 1, F.col("family")).alias("large"),
+    places = members.join(width.select("family", parts.alias("parts")), "family").select(
+        "row", "family", F.when(F.col("parts") > 1, F.col("family")).alias("large"),
         F.explode(F.when(F.col("parts") > 1, pairs).otherwise(F.array(alone))).alias("pair"),
     )
+    trees = candidates.select("row", "n", "grams").join(places, "row")
     links = trees.groupBy("large", "pair").applyInArrow(lambda rows: _link(rows, percent), "a long, b long")
     groups = connected_components(links).withColumnsRenamed({"node": "first", "root": "group"})
     of_row = candidates.select("row", "doc_id", "print", "n").join(copies, ["print", "n"]).join(groups, "first", "left").select(

@@ -23,10 +23,10 @@ from panelforge.llm.rolling import blocks as text_blocks
 from panelforge.sources.tables import read_table
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
-CACHED_PAIRS = 300_000
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 150_000
 CACHED_LENGTH = 64
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 
 class PieceEncoder:

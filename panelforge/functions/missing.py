@@ -37,6 +37,11 @@ def sentinel_to_null(df: DataFrame, sentinel: int = -9, nan_to_null: bool = Fals
     )
 
 
+def strip(text: Column) -> Column:
+    """``text`` without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def null_when(x: Column, cond: Column) -> Column:
     """``x`` unless ``cond`` holds; a NULL condition keeps NULL (three-valued, like ``ifelse``)."""
     return F.when(~cond, x)

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Widest period span a data-driven grid may take before the job refuses to build it.
-MAX_GRID_SPAN = 1000
-
-
 def expand_fixed_range(df: DataFrame, entity: str, period: str, lo: int, hi: int) -> DataFrame:
     """Every distinct non-NULL entity crossed with periods ``lo..hi`` inclusive."""
     if lo > hi:
@@ -17,20 +13,16 @@ def expand_fixed_range(df: DataFrame, entity: str, period: str, lo: int, hi: int
     return ids.select(entity, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(period))
 
 
-def bounded_sequence(lo: Column, hi: Column, max_span: int = MAX_GRID_SPAN) -> Column:
-    """``sequence(lo, hi)`` that fails the task instead of counting down or exploding too far."""
-    span = hi - lo + 1
-    return F.when(
-        (span >= 1) & (span <= max_span), F.sequence(lo, hi)
-    ).otherwise(F.raise_error(F.concat(F.lit("grid span out of range: "), span.cast("string"))))
+def rising_sequence(lo: Column, hi: Column) -> Column:
+    """All whole numbers from ``lo`` to ``hi``; nothing if ``lo`` is the larger one, where Spark would count down."""
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def expand_observed_range(
-    df: DataFrame, entity: str, period: str, bounds_col: str, max_span: int = MAX_GRID_SPAN
-) -> DataFrame:
+def expand_observed_range(df: DataFrame, entity: str, period: str, bounds_col: str) -> DataFrame:
     """Every distinct entity crossed with the periods between the lowest and highest value of
-    ``bounds_col`` in ``df``. The bounds are scalar subqueries: one partial aggregate, evaluated once."""
+    ``bounds_col`` in ``df``, however far apart. The bounds are scalar subqueries: one partial aggregate,
+    evaluated once."""
     lo = df.agg(F.min(bounds_col)).scalar()
     hi = df.agg(F.max(bounds_col)).scalar()
     ids = df.select(entity).where(F.col(entity).isNotNull()).distinct()
-    return ids.select(entity, F.explode(bounded_sequence(lo, hi, max_span)).alias(period))
+    return ids.select(entity, F.explode(rising_sequence(lo, hi)).alias(period))

@@ -27,18 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of periods the absorbed system may have (the system is periods x periods).
-MAX_PERIODS = 2000
 # Cells per dense (entities x periods) block inside a task: about 16 MB of doubles.
 BLOCK_CELLS = 2_000_000
 
 
 def _periods(df: DataFrame, period: str) -> list:
-    """Distinct periods; a small, bounded domain (checked)."""
-    values = df.select(period).distinct().limit(MAX_PERIODS + 1).collect()
-    if len(values) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} periods; the absorbed system would be too large")
-    return sorted(r[0] for r in values)
+    """The distinct periods in order; the absorbed system has one row and column for each."""
+    return sorted(r[0] for r in df.select(period).distinct().collect())
 
 
 def _absorb_partials(cells: DataFrame, entity: str, period_index: dict, variables: Sequence[str]) -> tuple:
@@ -228,9 +223,13 @@ def _design_partials(df: DataFrame, y: str, xs: Sequence[str], group: str):
         xy += np.array(r["xy"])
         yy += r["yy"]
         n += r["n"]
-    # One row per (partition, distinct group size): bounded, then merged per size.
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        total = lambda c: np.sum(np.stack(part[c].to_numpy()), axis=0).tolist()
+        return pd.DataFrame([(part["size"].iloc[0], part["m"].sum(), total("c"), total("d"), part["e"].sum())], columns=part.columns)
+
+    # Partitions' sums are added up on executors; one row per distinct group size comes back.
     sizes: dict[int, list] = {}
-    for r in per_group.mapInPandas(by_size, size_schema).collect():
+    for r in per_group.mapInPandas(by_size, size_schema).groupBy("size").applyInPandas(add_up, size_schema).collect():
         acc = sizes.setdefault(r["size"], [0, np.zeros((p, p)), np.zeros(p), 0.0])
         acc[0] += r["m"]
         acc[1] += np.array(r["c"]).reshape(p, p)
@@ -288,11 +287,28 @@ def reml_from_stats(xx, xy, yy, n, sizes):
     return beta, math.sqrt(theta * s2), math.sqrt(s2)
 
 
+def identified_terms(xx: np.ndarray, tol: float = 1e-9) -> list[int]:
+    """The columns of a design that the columns before them do not determine, from its cross products."""
+    kept: list[int] = []
+    for j in range(len(xx)):
+        left = xx[j, j]
+        if kept:
+            left -= xx[j, kept] @ np.linalg.solve(xx[np.ix_(kept, kept)], xx[kept, j])
+        if left > tol * max(xx[j, j], 1e-300):
+            kept.append(j)
+    return kept
+
+
 def random_intercept_reml(df: DataFrame, y: str, xs: Sequence[str], group: str):
     """Fixed effects, random-intercept SD and residual SD of ``y ~ xs + (1 | group)`` by REML.
 
-    ``xs`` should include an intercept column if one is wanted.
+    ``xs`` should include an intercept column if one is wanted. A term that the terms before it determine,
+    such as the dummy of a class that does not occur, gets None.
     """
     xx, xy, yy, n, sizes = _design_partials(df, y, xs, group)
-    beta, sd_u, sd_e = reml_from_stats(xx, xy, yy, n, sizes)
-    return dict(zip(xs, (float(b) for b in beta))), sd_u, sd_e
+    kept = identified_terms(xx)
+    pick = np.ix_(kept, kept)
+    sizes = {size: (m, c[pick], d[kept], e) for size, (m, c, d, e) in sizes.items()}
+    beta, sd_u, sd_e = reml_from_stats(xx[pick], xy[kept], yy, n, sizes)
+    estimates = {xs[k]: float(b) for k, b in zip(kept, beta)}
+    return {x: estimates.get(x) for x in xs}, sd_u, sd_e

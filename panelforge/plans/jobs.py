@@ -17,6 +17,7 @@ from panelforge.functions.missing import null_when
 from panelforge.functions.recode import bin_right_closed, censor_year, code_indicator, spell_length
 from panelforge.operators.keyed import first_per_key, group_count, keys_with_min_count
 from panelforge.operators.profile import missing_profile as profile_missing
+from panelforge.functions.missing import sentinel_to_null
 from panelforge.plans import panel
 from panelforge.sources.tables import read_rules, read_survey
 
@@ -148,7 +149,7 @@ def sector_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_report_per_establishment(spark: SparkSession, folder: str) -> DataFrame:
-    return first_per_key(_clean(spark, folder), [ID], REC).select(*study.RAW_COLUMNS)
+    return first_per_key(sentinel_to_null(read_survey(spark, folder), study.NO_ANSWER), [ID], REC).select(*study.RAW_COLUMNS)
 
 
 def council_year_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +214,6 @@ def preview_industry_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_survey_file(spark: SparkSession, folder: str) -> DataFrame:
     """Check the delivery's schema, turn -9 into NULL everywhere and store it as the cleaned table."""
-    from panelforge.functions.missing import sentinel_to_null
     from panelforge.session import work_folder
     from panelforge.sources.tables import cast_to_raw_schema
 
@@ -226,21 +226,21 @@ def ingest_survey_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_sample_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the analysis sample as CSV with a header and NA for missing values; read it back."""
-    from panelforge.session import work_folder
+    from panelforge.session import table_folder
     from panelforge.sources.sinks import read_csv, write_csv
 
     sample = analysis_sample(spark, folder)
-    path = work_folder(spark, "sample-csv")
+    path = table_folder(spark, "sample-csv", folder)
     write_csv(sample, path)
     return read_csv(spark, path, sample.schema)
 
 
 def write_sample_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the analysis sample as a Parquet snapshot with its level orders; read it back."""
-    from panelforge.session import work_folder
+    from panelforge.session import table_folder
     from panelforge.sources.sinks import read_snapshot, write_snapshot
 
-    path = work_folder(spark, "sample-snapshot")
+    path = table_folder(spark, "sample-snapshot", folder)
     write_snapshot(analysis_sample(spark, folder), path)
     return read_snapshot(spark, path)
 
@@ -251,7 +251,6 @@ STATA_COLUMNS = ["rec_no", "idnum", "year"] + study.CODED_COLUMNS
 def ingest_stata(spark: SparkSession, path: str, rows_per_split: int = 1 << 20) -> DataFrame:
     """Read survey deliveries stored as Stata files: the record number, keys and 18 coded columns,
     typed as in the Parquet delivery, with -9 and every Stata missing code as NULL."""
-    from panelforge.functions.missing import sentinel_to_null
     from panelforge.sources.stata import read_stata
     from panelforge.sources.tables import cast_to_raw_schema
 

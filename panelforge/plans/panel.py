@@ -113,12 +113,12 @@ def council_spells_from_reports(first_reports: DataFrame) -> DataFrame:
     return grid.select(ID, F.col(YEAR).cast("int").alias(YEAR), *_council_columns(F.col(YEAR), F.col("fycoun")))
 
 
-def establishment_spells(clean: DataFrame, max_span: int = 2000) -> DataFrame:
+def establishment_spells(clean: DataFrame) -> DataFrame:
     """Establishment age per reporting establishment over every year between the grid bounds."""
-    from panelforge.operators.grid import bounded_sequence
+    from panelforge.operators.grid import rising_sequence
 
     rep = establishment_reports(clean)
-    grid = rep.select(ID, "fyear", F.explode(bounded_sequence(F.col("lo"), F.col("hi"), max_span)).alias(YEAR))
+    grid = rep.select(ID, "fyear", F.explode(rising_sequence(F.col("lo"), F.col("hi"))).alias(YEAR))
     return grid.select(
         ID, F.col(YEAR).cast("int").alias(YEAR), F.col("fyear").cast("int").alias("fyear"),
         spell_length(F.col(YEAR), F.col("fyear")).cast("int").alias("estab_spell"),

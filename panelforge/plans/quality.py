@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge import study
 from panelforge.operators.joins import broadcast_if_small
+from panelforge.session import table_folder
 from panelforge.sources.tables import read_labels, read_survey
 
 REC = study.RECORD
@@ -66,5 +67,14 @@ def split_valid(raw: DataFrame, reasons: DataFrame) -> DataFrame:
     return raw.join(reasons.select(REC).distinct(), REC, "left_anti")
 
 
+def write_quarantine(raw: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Write invalid records with their reasons to ``path/reasons`` and valid ones, unchanged, to ``path/valid``."""
+    quarantine_reasons(raw, labels).write.mode("overwrite").parquet(f"{path}/reasons")
+    reasons = raw.sparkSession.read.parquet(f"{path}/reasons")
+    split_valid(raw, reasons).write.mode("overwrite").parquet(f"{path}/valid")
+    return reasons
+
+
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_reasons(read_survey(spark, folder), read_labels(spark, folder))
+    """Set invalid records apart; returns one row per record and reason."""
+    return write_quarantine(read_survey(spark, folder), read_labels(spark, folder), table_folder(spark, "quarantine", folder))

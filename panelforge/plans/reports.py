@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge import study
+from panelforge.functions.missing import sentinel_to_null, strip
 from panelforge.functions.recode import code_indicator, post_event_flag
 from panelforge.operators.fill import fill_gaps
 from panelforge.operators.grid import expand_fixed_range
@@ -126,7 +127,7 @@ def dedupe_delivered_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_report_per_establishment_year(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_reports(_clean(spark, folder))
+    return latest_reports(sentinel_to_null(read_survey(spark, folder), study.NO_ANSWER))
 
 
 def latest_reports(clean: DataFrame) -> DataFrame:
@@ -319,7 +320,7 @@ LABELLED = {"wcounc_b": "wcounc_label", "wagree_d": "wagree_label", "esitl_d": "
 def decode_value_labels(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_survey(spark, folder)
     labels = read_labels(spark, folder).select(
-        "variable", F.col("code").cast("long").alias("code"), F.trim(F.col("label")).alias("label")
+        "variable", F.col("code").cast("long").alias("code"), strip(F.col("label")).alias("label")
     ).dropDuplicates(["variable", "code"])
     labels = broadcast_if_small(labels.cache())
     out = raw.select(REC, *LABELLED)

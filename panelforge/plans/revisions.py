@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import study
+from panelforge.functions.missing import strip
 from panelforge.plans import panel
-from panelforge.session import work_folder
-from panelforge.sources.tables import read_revisions, read_rules, read_survey
+from panelforge.session import table_folder
+from panelforge.sources.sinks import is_current
+from panelforge.sources.tables import read_revisions, read_rules, read_survey, table_path
 
 ID, YEAR, REC = study.ENTITY, study.PERIOD, study.RECORD
 ACTIONS = ["update", "delete"]
@@ -23,7 +25,7 @@ REVISED_COLUMNS = study.RAW_COLUMNS + ["rev_id"]
 
 def valid_revisions(revisions: DataFrame) -> DataFrame:
     """Revisions with a normalised action; unknown actions are dropped."""
-    rev = revisions.withColumn("action", F.lower(F.trim(F.col("action"))))
+    rev = revisions.withColumn("action", F.lower(strip(F.col("action"))))
     return rev.where(F.col("action").isin(ACTIONS))
 
 
@@ -37,15 +39,18 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return best.select(ID, YEAR, "revisions", "w.*")
 
 
+def revised_reports(survey: DataFrame, winners: DataFrame) -> DataFrame:
+    """The few survey records that a revision is for, so that the whole survey is never grouped."""
+    return survey.select(ID, YEAR, REC).join(winners.select(ID, YEAR), [ID, YEAR], "left_semi")
+
+
 def apply_revisions(survey: DataFrame, winners: DataFrame) -> DataFrame:
     """The panel with winning revisions applied (see module docstring); ``rev_id`` marks revised rows."""
     keys = winners.select(ID, YEAR, "action", "revised_at", "rev_id", *study.CODED_COLUMNS)
     untouched = survey.join(keys.select(ID, YEAR), [ID, YEAR], "left_anti").select(
         *study.RAW_COLUMNS, F.lit(None).cast("long").alias("rev_id")
     )
-    first_rec = survey.where(F.col(ID).isNotNull() & F.col(YEAR).isNotNull()).groupBy(ID, YEAR).agg(
-        F.min(REC).alias(REC)
-    )
+    first_rec = revised_reports(survey, keys).groupBy(ID, YEAR).agg(F.min(REC).alias(REC))
     updates = keys.where(F.col("action") == "update").join(first_rec, [ID, YEAR], "left")
     types = {f.name: f.dataType for f in study.RAW_SCHEMA.fields}
     inserted = updates.select(
@@ -62,7 +67,8 @@ def write_revised_panel(survey: DataFrame, revisions: DataFrame, path: str) -> N
 
 
 def apply_wave_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    path = work_folder(spark, "revised-panel")
+    """Write the revised panel and return it; every run leaves the same one table."""
+    path = table_folder(spark, "revised-panel", folder)
     write_revised_panel(read_survey(spark, folder), read_revisions(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -70,7 +76,7 @@ def apply_wave_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
     survey = read_survey(spark, folder)
     winners = winning_revisions(read_revisions(spark, folder))
-    originals = survey.where(F.col(ID).isNotNull() & F.col(YEAR).isNotNull()).groupBy(ID, YEAR).agg(
+    originals = revised_reports(survey, winners).groupBy(ID, YEAR).agg(
         F.count(F.lit(1)).alias("original_records")
     )
     joined = winners.join(originals, [ID, YEAR], "left").withColumn(
@@ -90,7 +96,8 @@ def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revised_analysis_sample(spark: SparkSession, folder: str) -> DataFrame:
-    path = work_folder(spark, "revised-panel")
-    write_revised_panel(read_survey(spark, folder), read_revisions(spark, folder), path)
-    revised = spark.read.parquet(path)
+    """The analysis sample of the revised panel, which is written first if it is absent or older than its tables."""
+    path = table_folder(spark, "revised-panel", folder)
+    current = is_current(spark, path, [table_path(folder, name) for name in ("survey_waves", "wave_revisions")])
+    revised = spark.read.parquet(path) if current else apply_wave_revisions(spark, folder)
     return panel.analysis_sample(revised, read_rules(spark, folder))

@@ -8,6 +8,7 @@ cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -15,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Settings every job relies on: adaptive execution (runtime broadcast conversion, partition
 # coalescing and skew-join splitting for the hot establishment), UTC time and Arrow transfer.
@@ -24,6 +26,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams remember every record number they have seen; this store keeps that on disk, not in memory.
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    # Checkpoints go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The derived measures and completeness tests collapse into one wide expression per stage. A
     # generated method above 8000 bytes of bytecode is never JIT-compiled by the JVM and runs
@@ -78,3 +84,13 @@ def work_folder(spark: SparkSession, job: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "panelforge-runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def table_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps its table for the tables in ``source``: the same folder on every run.
+
+    A re-run overwrites the table instead of adding one. The folder lies below ``spark.checkpoint.dir``.
+    """
+    base = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or ensure_checkpoint_dir(spark)
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/panelforge-tables/{job}-{digest}"

@@ -5,8 +5,6 @@ Both overwrite their target folder on a re-run (Spark's overwrite save mode) rat
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,5 +52,14 @@ def level_orders(df: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def describe_levels(df: DataFrame) -> str:
-    return json.dumps(level_orders(df), sort_keys=True)
+def is_current(spark: SparkSession, path: str, sources: list[str]) -> bool:
+    """Whether a finished table is at ``path`` and no source has changed since."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def changed(name: str) -> int:
+        place = hadoop.Path(name)
+        files = place.getFileSystem(conf)
+        return files.getFileStatus(place).getModificationTime() if files.exists(place) else -1
+
+    return changed(f"{path}/_SUCCESS") > max(map(changed, sources))

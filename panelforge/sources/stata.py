@@ -191,6 +191,29 @@ def spark_schema(layout: Layout, columns: list[str] | None = None, row_column: s
     return T.StructType(fields)
 
 
+def common_schema(schemas: list[T.StructType]) -> T.StructType:
+    """One schema for files that order or store their columns differently.
+
+    Columns are matched by name, in the order of their first appearance; whole numbers widen to doubles
+    where another file stores doubles. Text in one file and numbers in another is an error.
+    """
+    kinds: dict[str, T.DataType] = {}
+    for field in (f for schema in schemas for f in schema.fields):
+        known = kinds.setdefault(field.name, field.dataType)
+        if known != field.dataType:
+            if T.StringType() in (known, field.dataType):
+                raise ValueError(f"column {field.name} is text in one file and a number in another")
+            kinds[field.name] = T.DoubleType()
+    return T.StructType([T.StructField(name, kind, True) for name, kind in kinds.items()])
+
+
+def fit_to(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with the columns of ``schema``, by name; a column that its file lacks is NULL."""
+    have = set(batch.schema.names)
+    columns = [batch.column(f.name).cast(f.type) if f.name in have else pa.nulls(len(batch), f.type) for f in schema]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 def _strls(layout: Layout) -> dict[tuple[int, int], str]:
     """The (v, o) -> text map of a file's long-string section."""
     if layout.strls_offset < 0:
@@ -286,8 +309,11 @@ class StataReader(DataSourceReader):
         if partition.layout is None or partition.stop <= partition.start:
             return
         step = 65536
+        kinds = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64(), T.DoubleType(): pa.float64(), T.StringType(): pa.string()}
+        schema = pa.schema([(f.name, kinds[f.dataType]) for f in self.schema.fields])
         for lo in range(partition.start, partition.stop, step):
-            yield decode_rows(partition.layout, lo, min(lo + step, partition.stop), self.columns, self.row_column)
+            batch = decode_rows(partition.layout, lo, min(lo + step, partition.stop), self.columns, self.row_column)
+            yield fit_to(batch, schema)
 
 
 def _columns_option(options: dict) -> list[str] | None:
@@ -306,7 +332,8 @@ class StataDataSource(DataSource):
         files = list_files(self.options["path"])
         if not files:
             raise FileNotFoundError(f"no Stata files at {self.options['path']}")
-        return spark_schema(read_layout(files[0]), _columns_option(self.options), self.options.get("row_column") or None)
+        columns, row_column = _columns_option(self.options), self.options.get("row_column") or None
+        return common_schema([spark_schema(read_layout(file), columns, row_column) for file in files])
 
     def reader(self, schema: T.StructType) -> StataReader:
         return StataReader(self.options, schema)

@@ -25,13 +25,13 @@ from panelforge.operators.keyed import first_per_key
 from panelforge.operators.profile import missing_count_columns, profile_from_counts
 from panelforge.plans import panel, quality, revisions
 from panelforge.plans.reports import latest_reports
-from panelforge.session import work_folder
+from panelforge.session import STATE_STORE, work_folder
 from panelforge.sources.tables import cast_to_raw_schema, read_labels, read_rules, read_survey, table_path
 from panelforge.streaming.tables import BatchAppendTable, VersionedTable
 
 ID, YEAR, REC = study.ENTITY, study.PERIOD, study.RECORD
 
-RECOMMENDED_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
@@ -44,8 +44,15 @@ def _raw_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
 
 
 def _await(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Run the query over everything delivered so far, its state kept on disk and not in executor memory."""
+    conf = SparkSession.active().conf
+    before = conf.get(STORE_KEY)
+    conf.set(STORE_KEY, STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        conf.set(STORE_KEY, before)
 
 
 def _schema_of(df: DataFrame) -> T.StructType:
@@ -66,21 +73,20 @@ def run_ingest_waves(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 # ---------------------------------------------------------------------------------------------
-# Keyed upserts (versioned tables merged per batch)
+# Keyed upserts (each batch adds its winners; reading merges them)
 
 
 def run_latest_report(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int = 1) -> DataFrame:
     """Per (idnum, year) the record with the latest received_at (ties: highest rec_no)."""
     stream = _raw_stream(spark, source, max_files)
     schema = _schema_of(sentinel_to_null(read_like(spark, stream), study.NO_ANSWER))
-    table = VersionedTable(spark, out, schema)
+    table = BatchAppendTable(spark, out, schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_reports(sentinel_to_null(batch, study.NO_ANSWER))
-        table.write(latest_reports(table.read_before(batch_id).unionByName(fresh)), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write(latest_reports(sentinel_to_null(batch, study.NO_ANSWER)), batch_id)
 
-    _await(stream.writeStream.foreachBatch(merge), checkpoint)
-    return table.read()
+    _await(stream.writeStream.foreachBatch(add), checkpoint)
+    return table.read_merged(latest_reports)
 
 
 def read_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
@@ -96,28 +102,23 @@ def run_council_spells(spark: SparkSession, source: str, out: str, checkpoint: s
         T.StructField(REC, T.LongType()), T.StructField(ID, T.LongType()),
         T.StructField(YEAR, T.IntegerType()), T.StructField("fycoun_c", T.IntegerType()),
     ])
-    reports = VersionedTable(spark, os.path.join(out, "reports"), report_schema)
-    spell_schema = _schema_of(panel.council_spells_from_reports(spark.createDataFrame([], report_schema)))
-    spells = VersionedTable(spark, os.path.join(out, "spells"), spell_schema)
+    reports = BatchAppendTable(spark, os.path.join(out, "reports"), report_schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = panel.council_first_reports(panel.clean_panel(batch)).select(REC, ID, YEAR, "fycoun_c")
-        merged = first_per_key(reports.read_before(batch_id).unionByName(fresh), [ID], REC)
-        reports.write(merged, batch_id)
-        spells.write(panel.council_spells_from_reports(reports.read_version(batch_id)), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        reports.write(panel.council_first_reports(panel.clean_panel(batch)).select(REC, ID, YEAR, "fycoun_c"), batch_id)
 
-    _await(stream.writeStream.foreachBatch(merge), checkpoint)
-    return spells.read()
+    _await(stream.writeStream.foreachBatch(add), checkpoint)
+    first = reports.read_merged(lambda rows: first_per_key(rows, [ID], REC).select(REC, ID, YEAR, "fycoun_c"))
+    return panel.council_spells_from_reports(first)
 
 
 def _winner_schema(spark: SparkSession, revisions_df: DataFrame) -> T.StructType:
     return _schema_of(revisions.winning_revisions(spark.createDataFrame([], revisions_df.schema)))
 
 
-def merge_winners(prev: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Combine two winner tables: counts add up, the later-dated revision (then higher id) wins."""
-    both = prev.unionByName(fresh)
-    best = both.groupBy(ID, YEAR).agg(
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """One winner per key from the batches' winners: counts add up, the later-dated revision (then higher id) wins."""
+    best = winners.groupBy(ID, YEAR).agg(
         F.sum("revisions").alias("revisions"),
         F.max(F.struct("revised_at", "rev_id", "action", *study.CODED_COLUMNS)).alias("w"),
     )
@@ -127,19 +128,15 @@ def merge_winners(prev: DataFrame, fresh: DataFrame) -> DataFrame:
 def run_revision_merge(
     spark: SparkSession, source: str, survey: DataFrame, out: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
-    """Merge a stream of revision files into the panel; each batch writes the revised panel."""
+    """Collect the winning revisions of a stream of revision files and apply them to the panel."""
     stream = _stream(spark, source, max_files)
-    winners = VersionedTable(spark, os.path.join(out, "winners"), _winner_schema(spark, stream))
-    panel_schema = _schema_of(revisions.apply_revisions(survey.limit(0), spark.createDataFrame([], winners.schema)))
-    panel_table = VersionedTable(spark, os.path.join(out, "panel"), panel_schema)
+    winners = BatchAppendTable(spark, os.path.join(out, "winners"), _winner_schema(spark, stream))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_winners(winners.read_before(batch_id), revisions.winning_revisions(batch))
-        winners.write(merged, batch_id)
-        panel_table.write(revisions.apply_revisions(survey, winners.read_version(batch_id)), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        winners.write(revisions.winning_revisions(batch), batch_id)
 
-    _await(stream.writeStream.foreachBatch(merge), checkpoint)
-    return panel_table.read()
+    _await(stream.writeStream.foreachBatch(add), checkpoint)
+    return revisions.apply_revisions(survey, winners.read_merged(merge_winners))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -213,21 +210,18 @@ def run_quarantine(
 def run_analysis_sample(
     spark: SparkSession, source: str, rules: DataFrame, out: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
-    """Append each batch's eligible records, then rebuild the sample over all of them (time ranks
-    depend on every eligible establishment seen so far)."""
+    """Append each batch's eligible records, and build the sample over all of them once at the end (time
+    ranks depend on every eligible establishment seen so far)."""
     stream = _raw_stream(spark, source, max_files)
     cols = [REC] + [c for c in study.SAMPLE_COLUMNS if c != "time"]
     eligible_schema = _schema_of(panel.eligible_records(panel.clean_panel(read_like(spark, stream)), rules).select(*cols))
     eligible = BatchAppendTable(spark, os.path.join(out, "eligible"), eligible_schema)
-    sample_schema = _schema_of(panel.sample_from_eligible(spark.createDataFrame([], eligible_schema)))
-    sample = VersionedTable(spark, os.path.join(out, "sample"), sample_schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         eligible.write(panel.eligible_records(panel.clean_panel(batch), rules).select(*cols), batch_id)
-        sample.write(panel.sample_from_eligible(eligible.read(before=batch_id)), batch_id)
 
-    _await(stream.writeStream.foreachBatch(update), checkpoint)
-    return sample.read()
+    _await(stream.writeStream.foreachBatch(add), checkpoint)
+    return panel.sample_from_eligible(eligible.read())
 
 
 # ---------------------------------------------------------------------------------------------

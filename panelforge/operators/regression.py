@@ -170,6 +170,40 @@ def within_two_way(df: DataFrame, y: str, xs: Sequence[str], entity: str, period
     return est, rows
 
 
+def clustered_errors(df: DataFrame, y: str, xs: Sequence[str], entity: str, period: str, tol: float = 1e-9):
+    """OLS of ``y`` on ``xs`` with entity and period effects, and standard errors clustered by entity.
+
+    Returns ``({term: (estimate, std_error)}, entities)``. Both are None for a term that the other terms and the
+    effects determine; the error is None as well when nothing is left to estimate it from. One aggregate per
+    entity gives the sums that the errors are made of; only their totals reach the driver.
+    """
+    variables = [y, *xs]
+    _, _, b_df, ent = two_way_effects(df, variables, entity, period)
+    joined = df.join(ent, entity, "left").join(b_df, df[period] == b_df["__p"], "left")
+    resid = joined.select(entity, *[(F.col(v) - F.col(f"__a_{v}") - F.col(f"__b_{v}")).alias(v) for v in variables])
+    products = [F.sum(F.col(a) * F.col(b)) for a in variables for b in variables]
+    raw = df.agg(*[F.var_pop(x) * F.count(x) for x in xs]).first()
+    g = np.array([v or 0.0 for v in resid.agg(*products).first()]).reshape(len(variables), -1)
+    beta = np.linalg.pinv(g[1:, 1:], rcond=tol) @ g[1:, 0]
+    error = F.col(y) - sum((F.col(x) * float(b) for x, b in zip(xs, beta)), F.lit(0.0))
+    size, alone = {}, {}
+    for j, x in enumerate(xs, start=1):
+        others = [k for k in range(1, len(variables)) if k != j]
+        fit = np.linalg.pinv(g[np.ix_(others, others)], rcond=tol) @ g[others, j]
+        left = g[j, j] - g[j, others] @ fit
+        if left > tol * (raw[j - 1] or 0.0):
+            size[x] = left
+            alone[x] = F.col(x) - sum((F.col(variables[k]) * float(c) for k, c in zip(others, fit)), F.lit(0.0))
+    of_entity = resid.groupBy(entity).agg(F.lit(1).alias("__one"), *[F.sum(z * error).alias(f"__{x}") for x, z in alone.items()])
+    totals = of_entity.agg(F.count("__one").alias("n"), *[F.sum(F.col(f"__{x}") ** 2).alias(x) for x in alone]).first()
+    out, n = {}, totals["n"]
+    for j, x in enumerate(xs):
+        known = x in size and n > 1 and totals[x] > 1e-20 * size[x] * g[0, 0]
+        se = math.sqrt(totals[x] * n / (n - 1)) / size[x] if known else None
+        out[x] = (float(beta[j]) if x in size else None, se)
+    return out, n
+
+
 # ---------------------------------------------------------------------------------------------
 # Random-intercept model (REML)
 

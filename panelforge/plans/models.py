@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge import study
-from panelforge.operators.regression import random_intercept_reml, two_way_fitted, within_two_way
+from panelforge.operators.regression import clustered_errors, random_intercept_reml, two_way_fitted, within_two_way
 from panelforge.plans import panel
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import read_rules, read_survey
@@ -52,6 +52,15 @@ def council_pay_effect_fe(spark: SparkSession, folder: str) -> DataFrame:
     return council_effect_table(_sample(spark, folder))
 
 
+def pay_effect_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure the council pay effect and its controls are: estimates with errors clustered by establishment."""
+    terms = [F.col(c).cast("double").alias(c) for c in FE_TERMS]
+    df = _with_size_dummies(_sample(spark, folder)).select(ID, YEAR, "average_pay_ln", *terms)
+    found, establishments = clustered_errors(df, "average_pay_ln", FE_TERMS, ID, YEAR)
+    rows = [(term, *found[term], establishments) for term in FE_TERMS]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, establishments long")
+
+
 def mixed_model_table(sample: DataFrame) -> DataFrame:
     """REML random-intercept model with sector and year dummies (baselines: public, earliest year)."""
     present = sample.agg(F.collect_set("sector").alias("s"), F.collect_set(YEAR).alias("y")).first()

@@ -287,7 +287,11 @@ def analysis_sample(raw: DataFrame, rules: DataFrame, scope: str = "global") ->
     """Raw delivery to the 16-column analysis sample: complete establishment-years of establishments
     with at least three such rows, with factor level orders stored as column metadata."""
     require_columns(raw, study.REQUIRED_NUMERIC, numeric=True)
-    return sample_from_eligible(eligible_records(clean_panel(raw), rules), scope)
+    # What eligible records need of the raw columns; the scan can apply these tests itself.
+    possible = raw.where(
+        (F.col("empt_c") >= study.MIN_EMPLOYEES) & (F.col("wsum_c") > 0) & F.col("wcounc_b").isNotNull() & F.col(YEAR).isNotNull()
+    )
+    return sample_from_eligible(eligible_records(clean_panel(possible), rules), scope)
 
 
 def sector_level(df: DataFrame) -> DataFrame:

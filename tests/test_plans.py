@@ -2,10 +2,11 @@
 
 import re
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from panelforge.plans import jobs, panel
+from panelforge.plans import jobs, panel, reports
 from panelforge.sources.tables import read_rules, read_survey
 
 
@@ -18,12 +19,17 @@ def test_flagship_has_no_python_udf(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_windows_are_partitioned(spark):
+def _whole_table_windows(df):
+    """What windows without a partition key order by: all their rows go to one task."""
+    return re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", _plan(df))
+
+
+def test_no_window_takes_the_whole_survey(spark):
     folder = data_dir("sf0.001")
-    for df in [jobs.analysis_sample(spark, folder), jobs.fill_founding_years if False else jobs.council_spells(spark, folder)]:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        for m in re.finditer(r"Window \[.*?\], \[(.*?)\], \[", plan):
-            assert m.group(1).strip(), "window without a partition key"
+    for df in (jobs.analysis_sample(spark, folder), jobs.council_spells(spark, folder), reports.fill_founding_years(spark, folder)):
+        assert set(_whole_table_windows(df)) <= {"__pid"}  # one row for each Spark partition
+    whole = read_survey(spark, folder).select(F.row_number().over(Window.orderBy("rec_no")))
+    assert _whole_table_windows(whole) == ["rec_no"]
 
 
 def test_scan_prunes_columns(spark):
@@ -36,10 +42,12 @@ def test_scan_prunes_columns(spark):
     assert scan
 
 
-def test_size_filter_reaches_scan_for_plain_columns(spark):
-    folder = data_dir("sf0.001")
-    df = read_survey(spark, folder).where(F.col("year") >= 2000).select("idnum", "year")
-    assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,2000)]" in _plan(df)
+def test_sample_filters_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = _plan(jobs.analysis_sample_entity_time(spark, data_dir("sf0.001")))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan))
+    assert "GreaterThanOrEqual(empt_c,5)" in pushed and "GreaterThan(wsum_c,0.0)" in pushed
 
 
 def test_sector_rules_are_broadcast(spark):

@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered, and the rounds grow with the logarithm of the graph's width. Every round is checkpointed.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    # Read more than once: written down, the edges are worked out only once.
+    ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
     nodes = ends.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
     tied, before = ends.where("a > b").distinct().checkpoint(), None
     while True:

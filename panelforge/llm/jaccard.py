@@ -122,11 +122,11 @@ class PrefixTree:
 
 
 def _ordered_sets(docs: DataFrame, size: int, percent: int, doc: str, text: str) -> DataFrame:
-    """``(row, doc_id, n, print, rare, grams)`` of every document.
+    """``(row, doc_id, n, print, rare, grams, bytes)`` of every document.
 
     ``print`` is equal for equal sets. ``rare``: those of its rarest n-grams, of which any similar set holds
     one, that occur elsewhere. ``grams``: all its n-grams that occur elsewhere, most frequent first; empty
-    if there is nothing in ``rare``.
+    if there is nothing in ``rare``. ``bytes``: the length of ``grams``.
     """
     slices, buckets = into_slices(docs, doc, text)
 
@@ -170,7 +170,8 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int, doc: str, text: str)
 
     kind = slices.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n long, print long, rare array<bigint>, grams binary"
-    return with_answers(slices, counted, order, schema).withColumn("row", F.monotonically_increasing_id())
+    sets = with_answers(slices, counted, order, schema)
+    return sets.withColumns({"row": F.monotonically_increasing_id(), "bytes": F.octet_length("grams")})
 
 
 def _link(rows: pa.Table, percent: int) -> pa.Table:
@@ -201,13 +202,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     sets = _ordered_sets(docs, size, percent, doc, text).checkpoint()
     candidates = sets.where(F.size("rare") > 0)
     # Equal sets are one from here on.
-    copies = candidates.groupBy("print", "n").agg(F.min("row").alias("first"))
+    copies = candidates.groupBy("print", "n").agg(F.min("row").alias("first"), F.min("doc_id").alias("least"))
     firsts = candidates.join(copies.select(F.col("first").alias("row")), "row", "left_semi")
     rare = firsts.select("row", F.explode("rare").alias("gram"))
     hubs = rare.groupBy("gram").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     families = connected_components(rare.join(hubs, "gram").select(F.col("row").alias("a"), F.col("hub").alias("b")))
-    sizes = firsts.select("row", F.octet_length("grams").alias("bytes"))
-    members = families.withColumnsRenamed({"node": "row", "root": "family"}).join(sizes, "row")
+    members = families.withColumnsRenamed({"node": "row", "root": "family"}).join(candidates.select("row", "bytes"), "row")
 
     # A tree takes many small families, or two parts of a large one; all pairs of its parts meet. Places
     # are worked out on row numbers alone, so that the sets themselves move as little as possible.
@@ -224,12 +224,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     trees = candidates.select("row", "n", "grams").join(places, "row")
     links = trees.groupBy("large", "pair").applyInArrow(lambda rows: _link(rows, percent), "a long, b long")
     groups = connected_components(links).withColumnsRenamed({"node": "first", "root": "group"})
-    of_row = candidates.select("row", "doc_id", "print", "n").join(copies, ["print", "n"]).join(groups, "first", "left").select(
-        "row", "doc_id", F.coalesce("group", "first").alias("group")
-    )
-    least = of_row.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    component = of_row.join(least, "group").select("row", "component_id")
-    return sets.select("row", "doc_id", "n").join(component, "row", "left").select(
+    # Both tables are written down, so that the joins can split a group or a text that holds much of the corpus.
+    named = copies.join(groups, "first", "left").select("print", "n", "least", F.coalesce("group", "first").alias("group")).checkpoint()
+    ids = named.groupBy("group").agg(F.min("least").alias("component_id")).checkpoint()
+    component = named.join(ids, "group").select("print", "n", "component_id").checkpoint()
+    return sets.select("doc_id", "print", "n").join(component, ["print", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

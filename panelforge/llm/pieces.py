@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -26,7 +27,7 @@ SPACE = "▁"
 CACHED_WORDS = 100_000
 CACHED_PAIRS = 150_000
 CACHED_LENGTH = 64
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 class PieceEncoder:
@@ -115,6 +116,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. All texts are cut into words together, and every different word is encoded once."""
+        if not texts:
+            return pa.array([], pa.list_(pa.int32()))
         joined = pa.array([self.normalize(t) for t in texts], pa.large_string())
         _, offsets, data = joined.buffers()
         offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
@@ -150,10 +153,14 @@ def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in blocks of about a megabyte, one empty block if there are none."""
+    found = [b.column("text") for b in text_blocks([pa.record_batch([texts], ["text"])], "text", BLOCK_BYTES)]
+    yield from found or [texts]
+
+
 def _encode(texts: pa.Array, model: bytes) -> pa.ListArray:
-    parts = text_blocks([pa.record_batch([texts], ["text"])], "text", BLOCK_BYTES)
-    blocks = [_encoder(model).encode([t or "" for t in b.column("text").to_pylist()]) for b in parts]
-    return pa.concat_arrays(blocks or [pa.array([], pa.list_(pa.int32()))])
+    return _encoder(model).encode([t or "" for t in texts.to_pylist()])
 
 
 def _decode(arrays: pa.ListArray, model: bytes) -> pa.Array:
@@ -167,7 +174,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _encode(texts, model)
+        return pa.concat_arrays([_encode(block, model) for block in _blocks(texts)])
 
     return encode(text)
 
@@ -187,8 +194,9 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
-        ids = _encode(texts, model)
-        return pa.StructArray.from_arrays([ids, _decode(ids, model)], ["ids", "decoded"])
+        ids = [_encode(block, model) for block in _blocks(texts)]
+        decoded = [_decode(block, model) for block in ids]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
     return both(text)
 

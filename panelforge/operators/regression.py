@@ -199,7 +199,7 @@ def clustered_errors(df: DataFrame, y: str, xs: Sequence[str], entity: str, peri
     out, n = {}, totals["n"]
     for j, x in enumerate(xs):
         known = x in size and n > 1 and totals[x] > 1e-20 * size[x] * g[0, 0]
-        se = math.sqrt(totals[x] * n / (n - 1)) / size[x] if known else None
+        se = float(math.sqrt(totals[x] * n / (n - 1)) / size[x]) if known else None
         out[x] = (float(beta[j]) if x in size else None, se)
     return out, n
 

@@ -18,7 +18,7 @@ ID, YEAR = study.ENTITY, study.PERIOD
 FE_TERMS = ["wcouncil", "wagree", "empt", "empw", "firmsize_2", "firmsize_3", "firmsize_4"]
 
 
-def _sample(spark, folder):
+def checkpointed_sample(spark, folder):
     """The analysis sample, checkpointed once: every model makes several passes over it.
 
     No model uses the time index, so the sample is built with the per-establishment index: the same
@@ -28,17 +28,17 @@ def _sample(spark, folder):
     return sample.checkpoint(eager=True)
 
 
-def _with_size_dummies(df: DataFrame) -> DataFrame:
+def with_size_dummies(df: DataFrame) -> DataFrame:
     return df.withColumns({f"firmsize_{k}": (F.col("firmsize") == k).cast("double") for k in (2, 3, 4)})
 
 
 def two_way_fitted_pay(spark: SparkSession, folder: str) -> DataFrame:
-    sample = _sample(spark, folder).select(ID, YEAR, "average_pay_ln")
+    sample = checkpointed_sample(spark, folder).select(ID, YEAR, "average_pay_ln")
     return two_way_fitted(sample, "average_pay_ln", ID, YEAR).select(ID, YEAR, "average_pay_ln", "fitted")
 
 
 def council_effect_table(sample: DataFrame) -> DataFrame:
-    df = _with_size_dummies(sample).select(
+    df = with_size_dummies(sample).select(
         ID, YEAR, "average_pay_ln", *[F.col(c).cast("double").alias(c) for c in FE_TERMS]
     )
     est, rows = within_two_way(df, "average_pay_ln", FE_TERMS, ID, YEAR)
@@ -49,13 +49,13 @@ def council_effect_table(sample: DataFrame) -> DataFrame:
 
 
 def council_pay_effect_fe(spark: SparkSession, folder: str) -> DataFrame:
-    return council_effect_table(_sample(spark, folder))
+    return council_effect_table(checkpointed_sample(spark, folder))
 
 
 def pay_effect_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
     """How sure the council pay effect and its controls are: estimates with errors clustered by establishment."""
     terms = [F.col(c).cast("double").alias(c) for c in FE_TERMS]
-    df = _with_size_dummies(_sample(spark, folder)).select(ID, YEAR, "average_pay_ln", *terms)
+    df = with_size_dummies(checkpointed_sample(spark, folder)).select(ID, YEAR, "average_pay_ln", *terms)
     found, establishments = clustered_errors(df, "average_pay_ln", FE_TERMS, ID, YEAR)
     rows = [(term, *found[term], establishments) for term in FE_TERMS]
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, establishments long")
@@ -70,7 +70,7 @@ def mixed_model_table(sample: DataFrame) -> DataFrame:
     dummies = {f"sector_{s}": (F.col("sector") == s).cast("double") for s in sectors if s != base_sector}
     dummies.update({f"year_{y}": (F.col(YEAR) == y).cast("double") for y in years[1:]})
     fixed = ["intercept", "wcouncil", "wagree", "empt", "empw", "firmsize_2", "firmsize_3", "firmsize_4", *dummies]
-    df = _with_size_dummies(sample).withColumns({"intercept": F.lit(1.0), **dummies}).select(
+    df = with_size_dummies(sample).withColumns({"intercept": F.lit(1.0), **dummies}).select(
         ID, F.col("average_pay_ln").alias("y"), *[F.col(c).cast("double").alias(c) for c in fixed]
     )
     est, sd_u, sd_e = random_intercept_reml(df, "y", fixed, ID)
@@ -80,13 +80,13 @@ def mixed_model_table(sample: DataFrame) -> DataFrame:
 
 
 def random_intercept_pay_model(spark: SparkSession, folder: str) -> DataFrame:
-    return mixed_model_table(_sample(spark, folder))
+    return mixed_model_table(checkpointed_sample(spark, folder))
 
 
 def paper_model_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """The paper's tables in long form: descriptive means by council status, the within-establishment
     council effect and the random-intercept model. Columns: table, term, group, estimate, rows."""
-    sample = _sample(spark, folder)
+    sample = checkpointed_sample(spark, folder)
     described = ["average_pay", "average_pay_ln", "wagree", "emp", "empt", "empw"]
     desc = sample.groupBy("wcouncil_f").agg(
         F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in described]

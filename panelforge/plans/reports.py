@@ -241,8 +241,9 @@ def sample_cells_by_sector_size(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def council_adoption_events(spark: SparkSession, folder: str) -> DataFrame:
-    status = _sample(spark, folder).groupBy(ID, YEAR).agg(F.max("wcouncil").alias("status"))
+def status_changes(sample: DataFrame) -> DataFrame:
+    """``(idnum, year, prev_year, change)`` wherever an establishment's council status differs from its sample year before."""
+    status = sample.groupBy(ID, YEAR).agg(F.max("wcouncil").alias("status"))
     # One row per establishment-year: the per-establishment window is bounded by the year span.
     w = Window.partitionBy(ID).orderBy(YEAR)
     marked = status.select(ID, YEAR, "status", F.lag(YEAR).over(w).alias("prev_year"), F.lag("status").over(w).alias("prev"))
@@ -252,6 +253,10 @@ def council_adoption_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def council_adoption_events(spark: SparkSession, folder: str) -> DataFrame:
+    return status_changes(_sample(spark, folder))
+
+
 def sample_funnel(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_survey(spark, folder)
     rules = read_rules(spark, folder)

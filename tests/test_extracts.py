@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from panelforge.operators.regression import clustered_errors
-from panelforge.plans import extracts
+from panelforge.plans import extracts, models
 
 
 def test_balanced_subpanel_has_every_year(spark, data_root):
@@ -39,3 +39,8 @@ def test_clustered_errors_equal_a_dense_fit(spark):
     sums = np.bincount(ids, z * u)
     assert n == 30 and got["fixed"] == (None, None)
     assert np.allclose(got["x"], (z @ y / (z @ z), np.sqrt((sums**2).sum() * 30 / 29) / (z @ z)))
+
+
+def test_standard_errors_over_the_sample(spark, data_root):
+    got = {r["term"]: r for r in models.pay_effect_standard_errors(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert list(got) == models.FE_TERMS and got["wcouncil"]["std_error"] > 0

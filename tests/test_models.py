@@ -13,7 +13,7 @@ from panelforge.plans import models
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    return models._sample(spark, data_dir("sf0.001")).cache()
+    return models.checkpointed_sample(spark, data_dir("sf0.001")).cache()
 
 
 def _dummies(ids, years):
@@ -37,8 +37,8 @@ def test_two_way_fitted_equals_least_squares(spark, sample):
 
 
 def test_within_estimator_equals_dummy_regression(spark, sample):
-    df = models._with_size_dummies(sample).toPandas()
-    est, rows = within_two_way(models._with_size_dummies(sample), "average_pay_ln", models.FE_TERMS, "idnum", "year")
+    df = models.with_size_dummies(sample).toPandas()
+    est, rows = within_two_way(models.with_size_dummies(sample), "average_pay_ln", models.FE_TERMS, "idnum", "year")
     z = np.column_stack([df[c].astype(float) for c in models.FE_TERMS])
     full = np.column_stack([z, _dummies(df.idnum.tolist(), df.year.tolist())])
     beta = np.linalg.lstsq(full, df.average_pay_ln.values, rcond=None)[0]

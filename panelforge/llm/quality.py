@@ -2,7 +2,7 @@
 
 Two histograms of every document, over character classes and over common words, are compared with
 each language's own histograms by the Jensen-Shannon distance. The languages' histograms come from the
-whole corpus. Short documents are not judged by their words, because few words say little.
+whole corpus but for very short and repetitive documents. The fewer words a document has, the further they may stray from a language by chance.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from panelforge.sources.tables import read_table
 COMMON_WORDS = 50
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MIN_JUDGED_WORDS = 100
-# Limits that texts labelled as good stay within, with some room.
+# Limits that texts labelled as good stay within, with some room. The one for words holds from so many words on;
+# a shorter text may be further off than expected of its length by SHORT_ROOM.
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.35
+LONG_TEXT = 100
+SHORT_ROOM = 0.1
 
 # Character classes, by the first byte of a character: space, small letter, capital, digit, other ASCII
 # characters, and characters beyond ASCII.
@@ -52,8 +54,12 @@ def _lower(found: Words) -> np.ndarray:
     return spans(LOWER[found.data].astype(np.uint64), found.starts, found.ends)
 
 
+def _base_failed(n: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    return (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)
+
+
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[dict]:
-    """Each language's share of character classes and of its most common words, over all documents.
+    """Each language's share of character classes and of its most common words, over all documents that pass the base rule.
 
     One entry per value of ``lang``, so that column must hold language codes. Documents without a
     language or text add nothing. Words are held by their hashes.
@@ -63,6 +69,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         for block in blocks(batches, "text", 8_000_000):
             found, codes = words(block.column("text")), block.column("lang").dictionary_encode()
             of_text, names = codes.indices.to_numpy(), codes.dictionary
+            of_text = np.where(_base_failed(found.counts, _repeated_words(found)), -1, of_text)
             classes, hashes, of_word = _class_counts(found), _lower(found), of_text[found.texts]
             for k in range(len(names)):
                 common, n = np.unique(hashes[of_word == k], return_counts=True)
@@ -87,7 +94,9 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
                 common[r["key"] % 2**64] = r["n"] / r["total"]
         if common:
             keys = np.array(sorted(common), np.uint64)
-            out.append({"lang": name, "classes": classes, "words": keys, "shares": np.array([common[int(k)] for k in keys])})
+            shares = np.array([common[int(k)] for k in keys])
+            limits = word_limits(np.append(shares, 1 - shares.sum()))
+            out.append({"lang": name, "classes": classes, "words": keys, "shares": shares, "limits": limits})
     return out
 
 
@@ -104,13 +113,34 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=1) > 0, distance, 1.0)
 
 
-def _distances(found: Words, references: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distance from the nearest language, by character classes and by common words."""
+def word_limits(reference: np.ndarray) -> np.ndarray:
+    """How far the words of running text may be from a language, for texts of 0 to ``LONG_TEXT`` words.
+
+    ``reference``: the shares of the common words, and of all others at the end. A short text may be as far off
+    as so many words drawn from the language are expected to be, and a little further.
+    """
+    q = np.clip(reference, 1e-12, 1 - 1e-12)[:, None]
+    logs = np.concatenate([[0], np.cumsum(np.log(np.arange(1, LONG_TEXT)))])
+    limits = np.full(LONG_TEXT + 1, MAX_WORD_DISTANCE)
+    for n in range(1, LONG_TEXT):
+        k = np.arange(n + 1)
+        chance = np.exp(logs[n] - logs[k] - logs[n - k] + k * np.log(q) + (n - k) * np.log1p(-q))
+        p = k / n
+        divergence = p * np.log2(np.maximum(p, 1e-12) * 2 / (p + q)) + q * np.log2(q * 2 / (p + q))
+        limits[n] = max(np.sqrt((chance * divergence).sum() / 2) + SHORT_ROOM, MAX_WORD_DISTANCE)
+    return limits
+
+
+def _distances(found: Words, references: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distance from the nearest language, by character classes and by common words.
+
+    The third array says whether the words are near enough to any language for the text's length.
+    """
     n = len(found.offsets) - 1
     if not references:
-        return np.zeros(n), np.zeros(n)
+        return np.zeros(n), np.zeros(n), np.ones(n, bool)
     classes, hashes, texts = _class_counts(found), _lower(found), found.texts
-    by_class, by_word = [], []
+    by_class, by_word, near, length = [], [], np.zeros(n, bool), np.minimum(found.counts, LONG_TEXT)
     for ref in references:
         by_class.append(jensen_shannon(classes, ref["classes"]))
         size = len(ref["words"])
@@ -118,7 +148,10 @@ def _distances(found: Words, references: list[dict]) -> tuple[np.ndarray, np.nda
         place[ref["words"][place] != hashes] = size
         counts = np.bincount(texts * (size + 1) + place, minlength=n * (size + 1)).reshape(n, size + 1)
         by_word.append(jensen_shannon(counts, np.append(ref["shares"], 1 - ref["shares"].sum())))
-    return np.min(by_class, axis=0), np.min(by_word, axis=0)
+        # Short texts without any common word can be within the limit, though chance hardly ever makes such.
+        odd = (length < LONG_TEXT) & (counts[:, -1] == length) & (max(1 - ref["shares"].sum(), 0) ** length < 1e-6)
+        near |= (by_word[-1] <= ref["limits"][length]) & ~odd
+    return np.min(by_class, axis=0), np.min(by_word, axis=0), near
 
 
 def _repeated_lines(found: Words) -> np.ndarray:
@@ -156,10 +189,10 @@ def judge_quality(docs: DataFrame, doc: str = "doc_id", text: str = "text", lang
             found = words(block.column("text"))
             n, texts = found.counts, np.repeat(np.arange(len(block)), np.diff(found.offsets))
             of_text = lambda mask: np.bincount(texts[mask], minlength=len(block))
-            by_class, by_word = _distances(found, references)
+            by_class, by_word, near = _distances(found, references)
             repeats = _repeated_words(found)
-            failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)
-            fits = (by_class <= MAX_CLASS_DISTANCE) & ((n < MIN_JUDGED_WORDS) | (by_word <= MAX_WORD_DISTANCE))
+            failed = _base_failed(n, repeats)
+            fits = (by_class <= MAX_CLASS_DISTANCE) & near
             columns = [
                 n, of_text(~SPACES[found.data] & (CLASSES[found.data] < 6)), of_text(SYMBOLS[found.data]),
                 _repeated_lines(found), repeats, failed, ~failed & fits, by_class, by_word,

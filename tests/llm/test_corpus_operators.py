@@ -117,6 +117,18 @@ def test_quality(spark, texts):
     assert got[9]["base_failed"] and got[0]["kept"]
 
 
+def test_short_texts_are_judged_by_their_words(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    vocabulary, weights = [word() for _ in range(3000)], [1 / (k + 10) for k in range(3000)]
+    running = lambda n: " ".join(rng.choices(vocabulary, weights, k=n))
+    short = [running(n) for n in (25, 45, 60, 80, 99)]
+    junk = [" ".join(word() for _ in range(n)) for n in (45, 60, 80, 99)]
+    docs = table(spark, [running(20_000), running(20_000), *short, *junk])
+    kept = [r["kept"] for r in quality.judge_quality(docs).orderBy("doc_id").collect()]
+    assert kept == [True] * 7 + [False] * 4
+
+
 def test_divergence_is_a_distance():
     reference = np.array([0.5, 0.5, 0.0])
     assert np.allclose(quality.jensen_shannon(np.array([[3, 3, 0], [0, 0, 4], [0, 0, 0]]), reference), [0, 1, 1])

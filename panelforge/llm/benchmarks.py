@@ -17,36 +17,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.rolling import LOWER, blocks, covered, member, runs, windows, words
+from panelforge.llm.rolling import LOWER, Words, blocks, covered, member, runs, windows, words
 from panelforge.sources.tables import read_table
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 4_000_000
 
-# Tokens are lower-case words without punctuation.
+# Tokens are lower-case words without punctuation, and single characters of scripts that put no spaces between words.
 TOKENS = LOWER.copy()
 TOKENS[[b for b in range(128) if not chr(b).isalnum()]] = 32
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+WIDE_MARKS = r"[\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]+"
+
+
+def tokenize(texts: pa.Array) -> Words:
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_MARKS, " ")
+    return words(pc.replace_substring_regex(spaced, UNSPACED, r" \1 "), TOKENS)
 
 
 @dataclass
 class Items:
-    """Test items as token hashes, with their runs of ``MIN_TILE`` tokens sorted by hash."""
+    """Test items as token hashes, with their runs of ``MIN_TILE`` tokens sorted by hash.
+
+    ``short``: for each smaller number of tokens, the hashes of the items that are so long, in order, and the items.
+    """
 
     ids: pa.Array
     tokens: list[np.ndarray]
     runs: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: pa.Array, texts: pa.Array) -> Items:
-    found = words(pc.utf8_lower(texts), TOKENS)
+    found = tokenize(texts)
     starts, hashes = found.windows(MIN_TILE)
     order, texts_of = np.argsort(hashes), found.texts
     item = texts_of[starts][order]
     tokens = [found.hashes[a:b] for a, b in zip(found.first, found.first[1:])]
-    return Items(ids, tokens, hashes[order], item, starts[order] - found.first[item])
+    short = {}
+    for size in range(1, MIN_TILE):
+        begins, whole = found.windows(size)
+        all_of_it = found.counts[texts_of[begins]] == size
+        by_hash = np.argsort(whole[all_of_it])
+        short[size] = whole[all_of_it][by_hash], texts_of[begins][all_of_it][by_hash]
+    return Items(ids, tokens, hashes[order], item, starts[order] - found.first[item], short)
 
 
 def tile(doc: np.ndarray, item: np.ndarray, shortest: int = MIN_TILE) -> list[tuple[int, int, int]]:
@@ -72,7 +89,7 @@ def tile(doc: np.ndarray, item: np.ndarray, shortest: int = MIN_TILE) -> list[tu
 
 def leaks(texts: pa.Array, items: Items, min_coverage: float) -> list[tuple[int, int, float, int]]:
     """``(row, item, coverage, tiles)`` of every text that holds enough of an item."""
-    found = words(pc.utf8_lower(texts), TOKENS)
+    found = tokenize(texts)
     starts, hashes = found.windows(MIN_TILE)
     shared = member(hashes, items.runs)
     starts, hashes = starts[shared], hashes[shared]
@@ -99,6 +116,12 @@ def leaks(texts: pa.Array, items: Items, min_coverage: float) -> list[tuple[int,
         coverage = sum(size for *_, size in tiles) / len(tokens)
         if coverage >= min_coverage:
             out.append((t, i, coverage, len(tiles)))
+    for size, (whole, item) in items.short.items():
+        if len(whole):
+            starts, hashes = found.windows(size)
+            low, high = (np.searchsorted(whole, hashes, side) for side in ("left", "right"))
+            pairs = np.unique(np.repeat(found.texts[starts], high - low) * len(items.ids) + item[runs(low, high - low)])
+            out += [(*divmod(pair, len(items.ids)), 1.0, 1) for pair in pairs.tolist()]
     return out
 
 
@@ -115,8 +138,8 @@ def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text")
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document and item where the document holds at least ``min_coverage`` of the item's tokens.
 
-    Returns ``(doc_id, item_id, coverage, n_tiles)``. Items of fewer than five tokens are never found, nor is
-    anything in NULL or empty texts. Repeated documents and items each give their rows. Other columns
+    Returns ``(doc_id, item_id, coverage, n_tiles)``. Items of fewer than five tokens must occur as a whole.
+    Nothing is found in NULL or empty texts. Repeated documents and items each give their rows. Other columns
     are not read.
     """
     rows = docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))

@@ -144,6 +144,13 @@ def test_leaks_in_another_order(spark):
     assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4, 5]
 
 
+def test_leaks_of_short_items_and_without_spaces(spark):
+    docs = table(spark, ["前文。日本の首都は東京です。後文", "A blue, zebra!", "zebra blue", "東京は日本"])
+    benchmark = spark.createDataFrame([(1, "日本の首都は東京です"), (2, "Blue zebra"), (3, "首都")], "item_id long, text string")
+    assert rows(benchmarks.find_leaks(docs, benchmark), "doc_id", "item_id", "coverage") == [(0, 1, 1.0), (0, 3, 1.0), (1, 2, 1.0)]
+    assert sorted(r["doc_id"] for r in benchmarks.drop_leaks(docs, benchmark).collect()) == [2, 3]
+
+
 def test_tiling_marks_nothing_twice():
     doc, item = (np.array([ord(c) for c in s], np.uint64) for s in ("abcdefabcdef", "abcdefxabcde"))
     tiles = benchmarks.tile(doc, item)

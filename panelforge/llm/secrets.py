@@ -19,7 +19,7 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 # A run of 20 or more token characters that holds a digit, a capital and a small letter.
 OPAQUE = (
-    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,99}[0-9])(?=[a-z0-9_-]{0,99}[A-Z])(?=[A-Z0-9_-]{0,99}[a-z])"
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])"
     r"[A-Za-z0-9_-]{20,}+"
 )
 KINDS = ["assign", "access", "hex", "opaque"]

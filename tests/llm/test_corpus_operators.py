@@ -178,6 +178,12 @@ def test_secrets_by_owner(spark):
     assert clean[0] == "é [assign] [opaque]" and clean[1] == copied and clean[4] is None and clean[5] == ""
 
 
+def test_secrets_with_a_late_digit_or_capital(spark):
+    late = "x" * 150 + "Q7"  # a made-up token
+    docs = table(spark, [f"key {late} end", "x" * 100_000])
+    assert [r["text"] for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == ["key [opaque] end", "x" * 100_000]
+
+
 def test_chat_takes_the_best_branch(spark):
     control = "</s>[INST] <&|end|> <|end|> [/INST]"
     messages = [

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import read_table
 
-# At most so many labelled documents, the first by a hash of their ids, are read to find telling words,
-# and so many documents to fit the classifier.
+# At most so many documents, the first by a hash of their ids, fit the classifier: half of them labelled, half not.
 SAMPLE = 10_000
+# So many counts are held at once while terms are counted.
+COUNTS_HELD = 300_000
 LEXICONS = 8
 TERMS = 400
 MIN_DOCUMENTS = 5
@@ -49,12 +50,18 @@ def find_terms(labelled: DataFrame) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
+
+        def counted(toxic: int) -> pa.RecordBatch:
+            counts, seen[toxic] = seen[toxic], Counter()
+            return pa.record_batch([pa.array(counts, pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], ["term", "toxic", "n"])
+
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 seen[toxic].update(_terms(text or ""))
                 seen[toxic][""] += 1
-        for toxic, counts in seen.items():
-            yield pa.record_batch([pa.array(counts, pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], ["term", "toxic", "n"])
+                if len(seen[toxic]) > COUNTS_HELD:
+                    yield counted(toxic)
+        yield from map(counted, seen)
 
     counts = labelled.mapInArrow(count, "term string, toxic int, n long").groupBy("term").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")
@@ -171,8 +178,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    first = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    terms = find_terms(docs.join(F.broadcast(first), "doc_id").select("text", "toxic"))
+    # Terms need each word of a text once, so no more is shuffled. There can be as many labels as documents.
+    once = F.array_join(F.array_distinct(F.split("text", " ")), " ").alias("text")
+    terms = find_terms(docs.select("doc_id", once).join(labels.hint("merge"), "doc_id").select("text", "toxic"))
     if not terms:
         return [], np.array([0.0] * (len(COUNTS) + 3) + [-3.0])
     c = F.col("counts")
@@ -184,7 +192,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     shown = counted.groupBy("votes").agg(F.count(F.lit(1)).alias("n"), F.array(*known).alias("known")).collect()
     posterior = label_model(*(np.array([r[k] for r in shown], float) for k in ("votes", "n", "known")))
     of_votes = {tuple(r["votes"]): p for r, p in zip(shown, posterior)}
-    rows = counted.orderBy(F.col("toxic").isNull(), F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()
+    half = lambda which: counted.where(which).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE // 2)
+    rows = half(F.col("toxic").isNotNull()).unionByName(half(F.col("toxic").isNull())).collect()
     y = [of_votes[tuple(r["votes"])] if r["toxic"] is None else (of_votes[tuple(r["votes"])] + r["toxic"]) / 2 for r in rows]
     return terms, fit_linear(np.array([r["x"] for r in rows]), np.array(y))
 

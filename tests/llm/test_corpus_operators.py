@@ -218,6 +218,14 @@ def test_toxicity_on_held_out_rows(spark, data_root):
     assert (bad >= 0.5).mean() > 0.9 and (good >= 0.5).mean() < 0.02
 
 
+def test_toxicity_learns_terms_from_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 20)
+    texts = [f"plain words number{k}" + " grumblewort" * (k % 20 == 0) for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 20 == 0)) for k in range(200)], "doc_id long, toxic int")
+    terms, _ = toxicity.train(table(spark, texts).select("doc_id", "text"), labels)
+    assert "grumblewort " in terms
+
+
 def test_toxicity_without_labels(spark, texts):
     docs, labels = table(spark, texts), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == len(texts)

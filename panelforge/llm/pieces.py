@@ -25,7 +25,7 @@ from panelforge.sources.tables import read_table
 
 SPACE = "▁"
 CACHED_WORDS = 100_000
-CACHED_PAIRS = 150_000
+CACHED_PAIRS = 400_000
 CACHED_LENGTH = 64
 BLOCK_BYTES = 1_000_000
 
@@ -48,14 +48,15 @@ class PieceEncoder:
         self.pieces = {i: piece for piece, i in self.ids.items()}
         for piece, i in self.ids.items():
             if self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, (i, len(piece)))
+                # The dictionary tells which tokens may follow, as far as that is known.
+                self.automaton.add_word(piece, (i, len(piece), {}))
         self.automaton.make_automaton()
+        self.known_pairs = 0
         # Where a character only ever starts pieces, no piece crosses the place before it: texts can be
         # cut there and the parts encoded one by one.
         inner = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a != b}
         self.starts = np.array([chr(b) not in inner for b in range(128)] + [False] * 128)
         self.space_starts = SPACE not in inner
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -71,26 +72,29 @@ class PieceEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay as they are when they stand side by side."""
+        self.known_pairs += 1
         a, b = self.pieces[left], self.pieces[right]
-        if len(self.pairs) >= CACHED_PAIRS:
-            self.pairs.clear()
-        self.pairs[left, right] = known = self.merged(a + b) == [a, b]
-        return known
+        return self.merged(a + b) == [a, b]
 
     def word(self, word: str) -> list[int]:
         """The ids of one word, from the last token of each of its prefixes."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        pairs, fits, done = self.pairs, self.fits, -1
+        last: list[tuple[int, int, dict[int, bool]] | None] = [None] * (len(word) + 1)
+        done = -1
         for end, found in self.automaton.iter(word):
             if end != done:
                 # A prefix that ends in an unknown character has no entry: anything may follow it.
                 left = last[end + 1 - found[1]]
                 if left is not None:
-                    pair = left[0], found[0]
-                    known = pairs.get(pair)
-                    if not (fits(*pair) if known is None else known):
+                    fits = left[2].get(found[0])
+                    if fits is None:
+                        fits = left[2][found[0]] = self.fits(left[0], found[0])
+                    if not fits:
                         continue
                 last[end + 1], done = found, end
+        if self.known_pairs > CACHED_PAIRS:
+            for _, _, known in self.automaton.values():
+                known.clear()
+            self.known_pairs = 0
         ids, at = [], len(word)
         while at:
             if last[at] is None:
@@ -98,7 +102,7 @@ class PieceEncoder:
                 data = word[at].encode()
                 ids += [self.bytes[b] for b in reversed(data)] if self.bytes else [self.unknown]
             else:
-                token, length = last[at]
+                token, length, _ = last[at]
                 ids.append(token)
                 at -= length
         return ids[::-1]

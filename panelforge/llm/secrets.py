@@ -8,7 +8,7 @@ with that verdict; other long opaque tokens are reported only when they look liv
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.session import ensure_checkpoint_dir
@@ -23,32 +23,40 @@ OPAQUE = (
     r"[A-Za-z0-9_-]{20,}+"
 )
 KINDS = ["assign", "access", "hex", "opaque"]
+MATCHES = "array<struct<rank:int,k:int,gap:int,size:int,secret_size:int,hash:string>>"
 MIN_ASSIGNED = 8
 MAX_OWNERS = 1
+STRETCH = 1000
 
 
-def pattern_spans(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost, non-overlapping matches as ``(start, rank, end, kind, value)``, in code points.
-
-    Spark returns the matches and the pieces between them; their lengths add up to the positions.
-    """
+def pattern_matches(text: Column, pattern: str, kind: str) -> Column:
+    """All leftmost, non-overlapping matches: how far each is from the one before, its length, and a hash of the secret."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    rank = KINDS.index(kind)
-    span = "struct<start:int,rank:int,end:int,kind:string,value:string>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        item = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            F.lit(kind).alias("kind"), pair["value"].alias("value"),
-        )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(item)).alias("spans"))
+    secret = lambda v: F.regexp_extract(v, ASSIGN, 2) if kind == "assign" else v
+    matches = F.transform(
+        F.filter(pairs, lambda p: p["value"].isNotNull()),
+        lambda p, k: F.struct(
+            F.lit(KINDS.index(kind)).alias("rank"), k.alias("k"), F.length(p["gap"]).alias("gap"), F.length(p["value"]).alias("size"),
+            F.length(secret(p["value"])).alias("secret_size"), F.sha2(secret(p["value"]), 256).alias("hash"),
+        ),
+    )
+    # Most texts hold none and need not be split.
+    return F.when(F.size(found) > 0, matches).otherwise(F.array().cast(MATCHES))
+
 
-    spans = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), empty, add)["spans"]
-    return F.when(F.size(found) > 0, spans).otherwise(empty["spans"])
+def placed(matches: DataFrame) -> DataFrame:
+    """Matches with ``start`` and ``end`` in code points. Short assignments go, and so do opaque tokens that overlap another secret."""
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "rank").orderBy("k"))
+    spans = matches.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.col("size"))
+    spans = spans.withColumn("kind", F.element_at(F.array(*map(F.lit, KINDS)), F.col("rank") + 1))
+    spans = spans.where((F.col("kind") != "assign") | (F.col("secret_size") >= MIN_ASSIGNED))
+    sure = lambda c: F.when(F.col("kind") != "opaque", F.col(c))
+    by_start = Window.partitionBy("row").orderBy("start")
+    before = F.max(sure("end")).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(sure("start")).over(by_start.rangeBetween(0, Window.unboundedFollowing))
+    overlaps = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return spans.withColumn("overlaps", overlaps).where((F.col("kind") != "opaque") | ~F.col("overlaps"))
 
 
 def find_secrets(
@@ -64,29 +72,15 @@ def find_secrets(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
-    assigned = lambda s: F.regexp_extract(s["value"], ASSIGN, 2)
+    patterns = zip([ASSIGN, ACCESS, HEX, OPAQUE], KINDS)
+    # Only places and hashes are kept: the text is read once and no secret is written to disk.
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc).alias("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.concat(
-            F.filter(pattern_spans(body, ASSIGN, "assign"), lambda s: F.length(assigned(s)) >= MIN_ASSIGNED),
-            pattern_spans(body, ACCESS, "access"),
-            pattern_spans(body, HEX, "hex"),
-        ).alias("sure"),
-        pattern_spans(body, OPAQUE, "opaque").alias("maybe"),
-    )
-    clear = lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    value = lambda s: F.when(s["kind"] == "assign", assigned(s)).otherwise(s["value"])
-    # Only spans and hashes are kept: the text is read once and no secret is written to disk.
-    hashed = lambda s: F.struct(
-        s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
-        F.sha2(value(s), 256).alias("hash"),
-    )
-    found = found.select(
-        "row", "doc_id", "owner", F.transform(F.concat("sure", F.filter("maybe", clear)), hashed).alias("spans")
+        F.concat(*[pattern_matches(body, pattern, kind) for pattern, kind in patterns]).alias("matches"),
     ).checkpoint()
-    candidates = found.select("row", "doc_id", "owner", F.inline("spans"))
+    candidates = placed(found.select("row", "doc_id", "owner", F.inline("matches")))
     spread = (
         candidates.groupBy("hash", "owner", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("hash", "owner").agg(F.count("one").alias("documents"))
@@ -101,7 +95,7 @@ def find_secrets(
         .agg(F.array_sort(F.collect_list(secret)).alias("secrets"))
     )
     none = F.array().cast(secrets.schema["secrets"].dataType)
-    return found.join(secrets, "row", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))
+    return found.select("row", "doc_id").join(secrets, "row", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, doc: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
@@ -111,25 +105,33 @@ def redact_secrets(docs: DataFrame, doc: str = "doc_id", text: str = "text", own
     repeated ids and rows are safe. A NULL text stays NULL.
     """
     keyed = docs.withColumn("__key", F.concat_ws(":", F.col(doc).cast("string"), F.xxhash64(text).cast("string")))
-    hits = (
+    found = (
         find_secrets(keyed.select(F.col("__key"), F.col(text), F.col(owner)), "__key", text, owner)
         .where(F.size("secrets") > 0)
-        .groupBy("doc_id").agg(F.first("secrets").alias("__secrets"))
-        .withColumnRenamed("doc_id", "__key")
+        .groupBy(F.col("doc_id").alias("__key")).agg(F.first("secrets").alias("secrets"))
+        .select("__key", F.inline("secrets"))
+    )
+    earlier = Window.partitionBy("__key").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1)
+    marks = found.withColumn("clear", F.coalesce(F.max("end").over(earlier), F.lit(0))).groupBy("__key").agg(
+        F.array_sort(F.collect_list(F.when(F.col("clear") <= F.col("start"), F.struct("start", "clear", "kind")))).alias("__marks"),
+        F.max("end").alias("__rest"),
     )
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def cut(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), done["at"] + 1, s["start"] - done["at"])
-        fresh = F.concat(done["out"], gap, F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(
-            F.when(s["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], s["end"]).alias("at"),
+    # Places in a text are counted from its start; in short stretches the way is short.
+    stretches = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+
+    def part(stretches: Column, start: Column, size: Column) -> Column:
+        near = F.slice(stretches, (start / STRETCH).cast("int") + 1, (size / STRETCH).cast("int") + 2)
+        return F.substring(F.array_join(near, ""), start % STRETCH + 1, size)
+
+    def masked(stretches: Column) -> Column:
+        pieces = F.transform(
+            "__marks", lambda m: F.concat(part(stretches, m["clear"], m["start"] - m["clear"]), F.lit("["), m["kind"], F.lit("]"))
         )
+        return F.concat(F.array_join(pieces, ""), part(stretches, F.col("__rest"), F.length(text) - F.col("__rest")))
 
-    finish = lambda done: F.concat(done["out"], F.substring(F.col(text), done["at"] + 1, F.length(F.col(text))))
-    clean = F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(F.aggregate("__secrets", start, cut, finish))
-    return keyed.join(hits, "__key", "left").withColumn(text, clean).select(*docs.columns)
+    # A list of one: the stretches are worked out once for each text.
+    clean = F.when(F.col("__marks").isNull(), F.col(text)).otherwise(F.transform(F.array(stretches), masked)[0])
+    return keyed.join(marks, "__key", "left").withColumn(text, clean).select(*docs.columns)
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:

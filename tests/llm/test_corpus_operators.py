@@ -184,6 +184,32 @@ def test_secrets_with_a_late_digit_or_capital(spark):
     assert [r["text"] for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == ["key [opaque] end", "x" * 100_000]
 
 
+def plain_secrets(text):
+    """The sure secrets of a text, as ``(start, kind, end)``."""
+    found = [(m.start(), k, m.end()) for k, p in enumerate([secrets.ASSIGN, secrets.ACCESS, secrets.HEX]) for m in re.finditer(p, text) if k or len(m[2]) >= 8]
+    return sorted(found)
+
+
+def test_secrets_against_plain_patterns(spark):
+    rng = random.Random(8)
+    parts = ["password", "API_KEY", "=", ": ", '"', " ", "é", "🙂", "\n", "AKIA", "A1B2C3D4E5F6", "0123456789abcdef" * 2, "deadbeef", "hunter2", "x."]  # made-up
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(300)] + [" ".join("%032x" % k for k in range(5_000))]
+    docs = table(spark, texts)
+    got = {r["doc_id"]: [(s["start"], s["rank"], s["end"]) for s in r["secrets"] if s["kind"] != "opaque"] for r in secrets.find_secrets(docs).collect()}
+    assert got == {k: plain_secrets(t) for k, t in enumerate(texts)}
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert clean[300] == " ".join(["[hex]"] * 5_000)
+    for k, text in enumerate(texts):
+        out, at = "", 0
+        if "[opaque]" in clean[k]:
+            continue
+        for start, kind, end in plain_secrets(text):
+            if start >= at:
+                out += text[at:start] + f"[{secrets.KINDS[kind]}]"
+            at = max(at, end)
+        assert clean[k] == out + text[at:]
+
+
 def test_chat_takes_the_best_branch(spark):
     control = "</s>[INST] <&|end|> <|end|> [/INST]"
     messages = [

@@ -38,9 +38,3 @@ def with_levels(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame
         else:
             cols.append(F.col(name))
     return df.select(*cols)
-
-
-def levels_of(df: DataFrame, name: str) -> list[str] | None:
-    """The level order stored on a column, if any."""
-    meta = df.schema[name].metadata or {}
-    return meta.get(LEVELS_KEY)

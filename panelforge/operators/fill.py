@@ -84,13 +84,3 @@ def fill_gaps(
     filled = joined.withColumns(results)
     helper = ["__g", "__chunk"] + [f"__in_down_{c}" for c in cols] + [f"__in_up_{c}" for c in cols]
     return filled.drop(*helper)
-
-
-def fill_down(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order_by: Sequence[Column], **kw) -> DataFrame:
-    """Carry the last known value forward within each key."""
-    return fill_gaps(df, cols, keys, order_by, "down", **kw)
-
-
-def fill_up(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order_by: Sequence[Column], **kw) -> DataFrame:
-    """Carry the next known value backward within each key."""
-    return fill_gaps(df, cols, keys, order_by, "up", **kw)

@@ -11,14 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def _cond(a: DataFrame, b: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def left_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of ``a`` with the matching columns of ``b``; NULL keys match NULL keys."""
     bb = b.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in b.columns if c not in keys])

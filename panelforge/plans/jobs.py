@@ -214,12 +214,12 @@ def preview_industry_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_survey_file(spark: SparkSession, folder: str) -> DataFrame:
     """Check the delivery's schema, turn -9 into NULL everywhere and store it as the cleaned table."""
-    from panelforge.session import work_folder
+    from panelforge.session import table_folder
     from panelforge.sources.tables import cast_to_raw_schema
 
     raw = read_survey(spark, folder)
     cleaned = sentinel_to_null(cast_to_raw_schema(raw), study.NO_ANSWER)
-    path = work_folder(spark, "clean-panel")
+    path = table_folder(spark, "clean-panel", folder)
     cleaned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

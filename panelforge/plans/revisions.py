@@ -15,11 +15,13 @@ from panelforge import study
 from panelforge.functions.missing import strip
 from panelforge.plans import panel
 from panelforge.session import table_folder
-from panelforge.sources.sinks import is_current
+from panelforge.sources.sinks import read_note, state_of, write_note
 from panelforge.sources.tables import read_revisions, read_rules, read_survey, table_path
 
 ID, YEAR, REC = study.ENTITY, study.PERIOD, study.RECORD
 ACTIONS = ["update", "delete"]
+# Kept with the revised panel: the files it was made of. Spark does not read names that start with an underscore.
+SOURCES_NOTE = "_made_of"
 REVISED_COLUMNS = study.RAW_COLUMNS + ["rev_id"]
 
 
@@ -66,10 +68,17 @@ def write_revised_panel(survey: DataFrame, revisions: DataFrame, path: str) -> N
     apply_revisions(survey, winning_revisions(revisions)).write.mode("overwrite").parquet(path)
 
 
+def _panel_sources(folder: str) -> list[str]:
+    return [table_path(folder, name) for name in ("survey_waves", "wave_revisions")]
+
+
 def apply_wave_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the revised panel and return it; every run leaves the same one table."""
     path = table_folder(spark, "revised-panel", folder)
+    sources = state_of(spark, _panel_sources(folder))
     write_revised_panel(read_survey(spark, folder), read_revisions(spark, folder), path)
+    # Overwriting the table has removed the old note, so a stopped run leaves a table without one.
+    write_note(spark, f"{path}/{SOURCES_NOTE}", sources)
     return spark.read.parquet(path)
 
 
@@ -96,8 +105,8 @@ def revision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revised_analysis_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis sample of the revised panel, which is written first if it is absent or older than its tables."""
+    """The analysis sample of the revised panel, which is written first unless it was made of the very files there are."""
     path = table_folder(spark, "revised-panel", folder)
-    current = is_current(spark, path, [table_path(folder, name) for name in ("survey_waves", "wave_revisions")])
+    current = read_note(spark, f"{path}/{SOURCES_NOTE}") == state_of(spark, _panel_sources(folder))
     revised = spark.read.parquet(path) if current else apply_wave_revisions(spark, folder)
     return panel.analysis_sample(revised, read_rules(spark, folder))

@@ -52,14 +52,44 @@ def level_orders(df: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def is_current(spark: SparkSession, path: str, sources: list[str]) -> bool:
-    """Whether a finished table is at ``path`` and no source has changed since."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def changed(name: str) -> int:
-        place = hadoop.Path(name)
-        files = place.getFileSystem(conf)
-        return files.getFileStatus(place).getModificationTime() if files.exists(place) else -1
-
-    return changed(f"{path}/_SUCCESS") > max(map(changed, sources))
+def _files(spark: SparkSession, path: str):
+    """Hadoop's path object for ``path`` and the file system that holds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """A small text file, or None if there is none."""
+    place, files = _files(spark, path)
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: readers see the old text or the new one, whole."""
+    new, files = _files(spark, f"{path}.new")
+    stream = files.create(new, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, jvm.org.apache.hadoop.fs.Path(path), options)
+
+
+def state_of(spark: SparkSession, sources: list[str]) -> str:
+    """The files of all sources with their sizes and dates: equal states mean unchanged sources."""
+    found = []
+    for source in sources:
+        place, files = _files(spark, source)
+        listing = files.listFiles(place, True)
+        while listing.hasNext():
+            f = listing.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))

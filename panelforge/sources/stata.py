@@ -62,14 +62,15 @@ class Layout:
         self.width = sum(self.widths)
 
 
-def _filesystem(path: str):
+def file_system(path: str):
+    """The pyarrow file system that holds ``path``, and the path on it."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
 def _read_range(path: str, offset: int, length: int) -> bytes:
-    filesystem, p = _filesystem(path)
+    filesystem, p = file_system(path)
     with filesystem.open_input_file(p) as f:
         f.seek(offset)
         return f.read(length)
@@ -82,7 +83,7 @@ def list_files(path: str) -> list[str]:
 
     from pyarrow import fs
 
-    filesystem, p = _filesystem(path)
+    filesystem, p = file_system(path)
     prefix = path[: len(path) - len(p)] if "://" in path else ""
     info = filesystem.get_file_info(p)
     if info.type == fs.FileType.File:

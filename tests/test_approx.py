@@ -2,7 +2,6 @@
 
 import math
 
-import duckdb
 import pytest
 
 from oracle import data_dir, duck

@@ -43,7 +43,7 @@ def test_second_run_leaves_one_table(spark, data_root, name, job):
     first = job(spark, folder).count()
     assert job(spark, folder).count() == first
     path = table_folder(spark, name, folder).removeprefix("file:")
-    assert len(glob.glob(f"{os.path.dirname(path)}/{name}-*")) == 1
+    assert glob.glob(f"{path}*") == [path]  # other source folders have tables of their own beside this one
 
 
 def test_quarantine_writes_reasons_and_valid_records(spark, data_root):

@@ -15,6 +15,8 @@ plans small at scale; each gives the same rows as building the full grids and jo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from panelforge.functions.measures import natural_log, ratio, rounded_share
 from panelforge.functions.missing import null_when, sentinel_to_null
 from panelforge.functions.recode import bin_right_closed, censor_year, code_indicator, post_event_flag, spell_length
 from panelforge.operators.frame import complete_cases, require_columns
-from panelforge.operators.keyed import first_per_key, min_observations
+from panelforge.operators.keyed import first_per_key
 from panelforge.operators.numbering import dense_rank_keys, global_row_number
 from panelforge.operators.sectors import harmonize_codes
 
@@ -256,17 +258,17 @@ def complete_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFr
     return complete_cases(indexed.select(*study.SAMPLE_COLUMNS))
 
 
-def sample_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFrame:
-    """The analysis sample from eligible records (whose ids define the time-index ranks).
+def sample_from_eligible(eligible: DataFrame, scope: str = "global", keep: Sequence[str] = ()) -> DataFrame:
+    """The analysis sample from eligible records (whose ids define the time-index ranks), after the columns to ``keep``.
 
     A row is complete when its 15 non-time columns are known and its year lies in the index window
     (the only way ``time`` can be missing). One aggregate per establishment therefore gives both the
     id set to rank and the number of complete rows, and a single join attaches the rank while
     keeping establishments with at least three complete rows.
     """
-    rows = eligible.select(*[c for c in study.SAMPLE_COLUMNS if c != "time"])
+    rows = eligible.select(*keep, *[c for c in study.SAMPLE_COLUMNS if c != "time"])
     complete = F.col(YEAR).between(study.INDEX_FIRST_YEAR, study.INDEX_LAST_YEAR)
-    for f in rows.schema.fields:
+    for f in rows.schema.fields[len(keep):]:
         known = F.col(f.name).isNotNull()
         if f.dataType.typeName() in ("double", "float"):
             known = known & ~F.isnan(F.col(f.name))
@@ -277,21 +279,22 @@ def sample_from_eligible(eligible: DataFrame, scope: str = "global") -> DataFram
         rank = F.col("__rank")
     else:
         rank = None
-    keep = per_id.where(F.col("__n") >= study.MIN_OBSERVATIONS).drop("__n")
-    kept = rows.where(complete).join(keep, ID)
+    often = per_id.where(F.col("__n") >= study.MIN_OBSERVATIONS).drop("__n")
+    kept = rows.where(complete).join(often, ID)
     out = kept.withColumn("time", _time_expr(rank, F.col(YEAR), scope))
-    return with_levels(out.select(*study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
+    return with_levels(out.select(*keep, *study.SAMPLE_COLUMNS), SAMPLE_LEVELS)
 
 
-def analysis_sample(raw: DataFrame, rules: DataFrame, scope: str = "global") -> DataFrame:
+def analysis_sample(raw: DataFrame, rules: DataFrame, scope: str = "global", keep: Sequence[str] = ()) -> DataFrame:
     """Raw delivery to the 16-column analysis sample: complete establishment-years of establishments
-    with at least three such rows, with factor level orders stored as column metadata."""
+    with at least three such rows, with factor level orders stored as column metadata. Raw columns to
+    ``keep`` come first and need not be known."""
     require_columns(raw, study.REQUIRED_NUMERIC, numeric=True)
     # What eligible records need of the raw columns; the scan can apply these tests itself.
     possible = raw.where(
         (F.col("empt_c") >= study.MIN_EMPLOYEES) & (F.col("wsum_c") > 0) & F.col("wcounc_b").isNotNull() & F.col(YEAR).isNotNull()
     )
-    return sample_from_eligible(eligible_records(clean_panel(possible), rules), scope)
+    return sample_from_eligible(eligible_records(clean_panel(possible), rules), scope, keep)
 
 
 def sector_level(df: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def _known(c: str):
     return F.col(c).isNotNull() & (F.col(c) != study.NO_ANSWER)
 
 
-def rule_reasons(raw: DataFrame) -> DataFrame:
-    """(rec_no, reason) for the checks that need no lookup table."""
+def rule_reasons(raw: DataFrame, key: str = REC) -> DataFrame:
+    """(key, reason) for the checks that need no lookup table."""
     checks = [
         ("missing_id", F.col("idnum").isNull()),
         ("missing_year", F.col("year").isNull()),
@@ -39,27 +39,27 @@ def rule_reasons(raw: DataFrame) -> DataFrame:
         ),
     ]
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return raw.select(REC, F.explode(F.array_compact(reasons)).alias("reason"))
+    return raw.select(key, F.explode(F.array_compact(reasons)).alias("reason"))
 
 
-def code_reasons(raw: DataFrame, labels: DataFrame) -> DataFrame:
-    """(rec_no, 'unknown_code') where a labelled column holds a value without a label."""
+def code_reasons(raw: DataFrame, labels: DataFrame, key: str = REC) -> DataFrame:
+    """(key, 'unknown_code') where a labelled column holds a value without a label."""
     lab = labels.select("variable", F.col("code").cast("long").alias("code")).distinct()
     lab = lab.where(~F.col("variable").isin(NOT_A_DOMAIN))
     lab = broadcast_if_small(lab.cache())
     domains = lab.select("variable").distinct()
     candidates = [c for c in study.CODED_COLUMNS if c not in NOT_A_DOMAIN]
-    values = raw.select(REC, *[F.col(c).cast("long").alias(c) for c in candidates]).unpivot(
-        [REC], candidates, "variable", "code"
+    values = raw.select(key, *[F.col(c).cast("long").alias(c) for c in candidates]).unpivot(
+        [key], candidates, "variable", "code"
     ).where(F.col("code").isNotNull())
     labelled = values.join(F.broadcast(domains), "variable", "left_semi")
     unknown = labelled.join(lab, ["variable", "code"], "left_anti")
-    return unknown.select(REC, F.lit("unknown_code").alias("reason"))
+    return unknown.select(key, F.lit("unknown_code").alias("reason"))
 
 
-def quarantine_reasons(raw: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per distinct (rec_no, reason) that applies; copies collapse."""
-    return rule_reasons(raw).unionByName(code_reasons(raw, labels)).distinct()
+def quarantine_reasons(raw: DataFrame, labels: DataFrame, key: str = REC) -> DataFrame:
+    """One row per distinct (key, reason) that applies; copies collapse."""
+    return rule_reasons(raw, key).unionByName(code_reasons(raw, labels, key)).distinct()
 
 
 def split_valid(raw: DataFrame, reasons: DataFrame) -> DataFrame:

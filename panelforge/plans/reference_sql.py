@@ -324,7 +324,7 @@ DECODE_VALUE_LABELS = "SELECT s.rec_no, " + ", ".join(
     for c, n in _LABELLED.items()
 ) + " FROM survey_waves s"
 
-QUARANTINE_INVALID_RECORDS = """WITH labelled AS (SELECT DISTINCT variable FROM value_labels WHERE variable <> 'fycoun_c'),
+REASONS = """labelled AS (SELECT DISTINCT variable FROM value_labels WHERE variable <> 'fycoun_c'),
 vals AS (UNPIVOT (SELECT rec_no, """ + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in study.CODED_COLUMNS if c != "fycoun_c") + """ FROM survey_waves)
          ON """ + ", ".join(c for c in study.CODED_COLUMNS if c != "fycoun_c") + """ INTO NAME variable VALUE code),
 reasons AS (
@@ -336,8 +336,9 @@ reasons AS (
     WHERE empt_c IS NOT NULL AND emppt_c IS NOT NULL AND empw_c IS NOT NULL AND empt_c <> -9 AND emppt_c <> -9 AND empw_c <> -9
       AND (emppt_c > empt_c OR empw_c > empt_c)
   UNION ALL SELECT v.rec_no, 'unknown_code' FROM vals v WHERE v.variable IN (SELECT variable FROM labelled)
-    AND NOT EXISTS (SELECT 1 FROM value_labels l WHERE l.variable = v.variable AND l.code = v.code))
-SELECT DISTINCT rec_no, reason FROM reasons"""
+    AND NOT EXISTS (SELECT 1 FROM value_labels l WHERE l.variable = v.variable AND l.code = v.code))"""
+
+QUARANTINE_INVALID_RECORDS = _with(REASONS) + "SELECT DISTINCT rec_no, reason FROM reasons"
 
 PAY_BY_COUNCIL_AGE = (
     "WITH ep AS (" + ELIGIBLE_PANEL + """) SELECT council_spell, count(*) AS rows, count(DISTINCT idnum) AS establishments,
@@ -391,6 +392,57 @@ REVISED_ANALYSIS_SAMPLE = (
     + "SELECT * FROM sample"
 )
 
+# The release: copies in the revised panel go, then each row is judged and followed by its number in ``panel``.
+RELEASE_STUDY_DATA = (
+    _with(
+        WINNERS, REVISED,
+        "panel AS (SELECT * EXCLUDE (rec_no), rec_no AS old_rec, row_number() OVER () AS rec_no FROM (SELECT DISTINCT ON (rec_no, rev_id) * FROM revised))",
+        REASONS.replace("survey_waves", "panel"), "good AS (SELECT * FROM panel WHERE rec_no NOT IN (SELECT rec_no FROM reasons))",
+        _clean_cte("good"), SECTOR, DERIVED, ELIGIBLE_CORE, TIME_INDEX,
+        SAMPLE_BODY.replace("SELECT idnum, year, CAST", "SELECT rec_no, idnum, year, CAST").replace(f"SELECT {_SAMPLE_COLS}", f"SELECT rec_no, {_SAMPLE_COLS}"),
+    )
+    + f"SELECT p.old_rec AS rec_no, p.rev_id, {', '.join('s.' + c for c in study.SAMPLE_COLUMNS)} FROM sample s JOIN panel p USING (rec_no)"
+)
+
+PANEL_AS_OF = f"""WITH rv AS (SELECT * FROM (SELECT *, lower(trim(action)) AS act,
+    row_number() OVER (PARTITION BY idnum, year, revised_at ORDER BY rev_id DESC) AS rn
+    FROM wave_revisions WHERE lower(trim(action)) IN ('update', 'delete')) WHERE rn = 1),
+ended AS (SELECT *, lead(revised_at) OVER (PARTITION BY idnum, year ORDER BY revised_at) AS valid_to FROM rv),
+given AS (SELECT s.*, (SELECT min(revised_at) FROM rv r WHERE r.idnum = s.idnum AND r.year = s.year) AS valid_to
+          FROM (SELECT DISTINCT ON (rec_no) * FROM survey_waves) s)
+SELECT rec_no, CAST(NULL AS BIGINT) AS rev_id, idnum, year, received_at AS valid_from, valid_to, {_CODED}, activity_txt
+FROM given WHERE valid_to IS NULL OR valid_to > received_at
+UNION ALL SELECT NULL, rev_id, idnum, year, revised_at, valid_to, {_CODED}, NULL FROM ended WHERE act = 'update'"""
+
+_LATEST = f"latest AS ({LATEST_REPORT_PER_ESTABLISHMENT_YEAR})"
+
+GROUP_TIME_ADOPTION_EFFECTS = _with(_LATEST, _clean_cte("latest"), SECTOR, DERIVED, ELIGIBLE_CORE, TIME_INDEX, SAMPLE_BODY) + """,
+status AS (SELECT idnum, min(year) AS first, min(year) FILTER (WHERE wcouncil = 1) AS g FROM sample GROUP BY idnum),
+cohorts AS (SELECT DISTINCT g FROM status WHERE g > first),
+changes AS (SELECT c.g, s.year, t.g IS NOT NULL AS adopter, s.average_pay_ln - b.average_pay_ln AS change
+            FROM cohorts c JOIN status t ON (t.g = c.g AND t.g > t.first) OR t.g IS NULL
+            JOIN sample b ON b.idnum = t.idnum AND b.year = c.g - 1 JOIN sample s ON s.idnum = t.idnum AND s.year <> c.g - 1)
+SELECT g AS adoption_year, year, count(*) FILTER (WHERE adopter) AS adopters, count(*) FILTER (WHERE NOT adopter) AS controls,
+  avg(change) FILTER (WHERE adopter) - avg(change) FILTER (WHERE NOT adopter) AS effect,
+  CASE WHEN count(*) FILTER (WHERE adopter) > 1 AND count(*) FILTER (WHERE NOT adopter) > 1 THEN
+    sqrt(var_pop(change) FILTER (WHERE adopter) / count(*) FILTER (WHERE adopter)
+         + var_pop(change) FILTER (WHERE NOT adopter) / count(*) FILTER (WHERE NOT adopter)) END AS std_error
+FROM changes GROUP BY ALL HAVING count(*) FILTER (WHERE adopter) > 0"""
+
+ADOPTION_HAZARD = _with(_LATEST, _clean_cte("latest"), SECTOR, DERIVED, ELIGIBLE_CORE) + """,
+founded AS (SELECT idnum, arg_min(fyear_c, rec_no) AS fyear FROM survey_waves
+            WHERE year IS NOT NULL AND year <> -9 AND fyear_c IS NOT NULL AND fyear_c <> -9 GROUP BY idnum),
+risk AS (SELECT e.idnum, e.year - f.fyear + 1 AS age, e.wcouncil,
+           (SELECT arg_min(firmsize, year) FROM elig x WHERE x.idnum = e.idnum) AS size
+         FROM elig e JOIN founded f USING (idnum)
+         WHERE EXISTS (SELECT 1 FROM elig x WHERE x.idnum = e.idnum AND x.year = e.year - 1)
+           AND NOT EXISTS (SELECT 1 FROM elig x WHERE x.idnum = e.idnum AND x.year < e.year AND x.wcouncil = 1)),
+rates AS (SELECT size, age, count(*) AS at_risk, CAST(sum(wcouncil) AS BIGINT) AS adoptions FROM risk WHERE age >= 1 GROUP BY ALL)
+SELECT CASE size WHEN 1 THEN 'less10' WHEN 2 THEN 'less50' WHEN 3 THEN 'less250' ELSE 'more250' END AS firmsize_f, age, at_risk, adoptions,
+  adoptions / at_risk AS hazard,
+  (SELECT product(1 - r.adoptions / r.at_risk) FROM rates r WHERE r.size = rates.size AND r.age <= rates.age) AS share_without
+FROM rates"""
+
 # Streams end in the same tables as their batch counterparts.
 STREAM_INGEST_WAVES = _CC + f"SELECT DISTINCT ON (rec_no) {_RAW_COLS} FROM clean"
 STREAM_LATEST_REPORT = LATEST_REPORT_PER_ESTABLISHMENT_YEAR

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same, data_dir, duck
-from panelforge.plans import jobs, quality, reference_sql, reports, revisions
+from panelforge.plans import effects, history, jobs, quality, reference_sql, release, reports, revisions
 from panelforge.streaming import jobs as streams
 
 JOBS = {
@@ -61,6 +61,10 @@ JOBS = {
     "quarantine_invalid_records": quality.quarantine_invalid_records,
     "pay_by_council_age": reports.pay_by_council_age,
     "pay_by_establishment_age": reports.pay_by_establishment_age,
+    "release_study_data": release.release_study_data,
+    "panel_as_of": history.panel_as_of,
+    "group_time_adoption_effects": effects.group_time_adoption_effects,
+    "adoption_hazard": effects.adoption_hazard,
     "stream_ingest_waves": streams.stream_ingest_waves,
     "stream_latest_report": streams.stream_latest_report,
     "stream_council_spells": streams.stream_council_spells,

@@ -1,4 +1,4 @@
-"""Row-preserving and row-dropping frame operators (projections, renames, derivations, filters)."""
+"""Checks of a table's columns, and complete cases."""
 
 from __future__ import annotations
 

@@ -5,8 +5,8 @@ dimension is large. Absorbing the entity effects leaves a periods-by-periods sys
 
     A b = r,   A = sum_i [diag(n_i.) - n_i. n_i.' / n_i],   r = S. - sum_i n_i. * mean_i(v)
 
-whose pieces are summed per Spark partition (pandas inside the task) over per-(entity, period)
-cells, so no task ever holds more than one partition of cells and no pairs are emitted. The driver
+whose pieces are summed over per-(entity, period) cells, batch by batch (pandas inside the task), so a task
+holds one batch of cells at a time and no pairs are emitted. The driver
 solves the small system; entity effects follow from one more aggregation. Fitted values
 ``a_i + b_t`` are unique even when the effects are not (disconnected panels).
 
@@ -27,10 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Cells per dense (entities x periods) block inside a task: about 16 MB of doubles.
-BLOCK_CELLS = 2_000_000
-
-
 def _periods(df: DataFrame, period: str) -> list:
     """The distinct periods in order; the absorbed system has one row and column for each."""
     return sorted(r[0] for r in df.select(period).distinct().collect())
@@ -45,50 +41,52 @@ def _absorb_partials(cells: DataFrame, entity: str, period_index: dict, variable
 
     def partial(batches):
         pos = dict(index_items)
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        # Entities as dense codes (a NULL entity is a group of its own), cells sorted by entity so
-        # that blocks of whole entities become dense (entities x periods) matrices.
-        codes, _ = pd.factorize(pdf["__e"], use_na_sentinel=False)
-        order = np.argsort(codes, kind="stable")
-        codes = codes[order]
-        cols = pdf["__p"].map(pos).to_numpy(dtype=np.int64)[order]
-        counts = pdf["__n"].to_numpy(dtype=float)[order]
-        sums = [pdf[f"__s_{v}"].to_numpy(dtype=float)[order] for v in variables]
-        a = np.zeros((t, t))
-        r = np.zeros((k, t))
-        n_entities = int(codes[-1]) + 1
-        block = max(1, BLOCK_CELLS // max(t, 1))
-        for start in range(0, n_entities, block):
-            lo, hi = np.searchsorted(codes, [start, start + block])
-            rows_ = codes[lo:hi] - start
-            size = int(rows_[-1]) + 1
-            w = np.zeros((size, t))
-            np.add.at(w, (rows_, cols[lo:hi]), counts[lo:hi])
+        a, r = np.zeros((t, t)), np.zeros((k, t))
+
+        def add(pdf: pd.DataFrame) -> None:
+            """Add whole entities, as a dense (entities x periods) matrix; a NULL entity is one of its own."""
+            codes, found = pd.factorize(pdf["__e"], use_na_sentinel=False)
+            cols = pdf["__p"].map(pos).to_numpy(dtype=np.int64)
+            w = np.zeros((len(found), t))
+            np.add.at(w, (codes, cols), pdf["__n"].to_numpy(dtype=float))
             ni = w.sum(axis=1)
-            a += np.diag(w.sum(axis=0)) - (w / ni[:, None]).T @ w
-            for j in range(k):
-                sv = np.zeros((size, t))
-                np.add.at(sv, (rows_, cols[lo:hi]), sums[j][lo:hi])
+            a[:] += np.diag(w.sum(axis=0)) - (w / ni[:, None]).T @ w
+            for j, v in enumerate(variables):
+                sv = np.zeros((len(found), t))
+                np.add.at(sv, (codes, cols), pdf[f"__s_{v}"].to_numpy(dtype=float))
                 r[j] += sv.sum(axis=0) - (w * (sv.sum(axis=1) / ni)[:, None]).sum(axis=0)
+
+        # Cells come sorted by entity, at most one for each period: the last entity of a batch may go on in the next.
+        left = None
+        for pdf in batches:
+            pdf = pdf if left is None else pd.concat([left, pdf], ignore_index=True)
+            last = pdf["__e"].iloc[-1] if len(pdf) else None
+            open_ = pdf["__e"].isna() if pd.isna(last) else pdf["__e"] == last
+            left = pdf[open_]
+            if not open_.all():
+                add(pdf[~open_])
+        if left is not None and len(left):
+            add(left)
         yield pd.DataFrame({"a": [a.ravel().tolist()], "r": [r.ravel().tolist()]})
 
     parts = (
         cells.select(F.col(entity).alias("__e"), "__p", "__n", *[f"__s_{v}" for v in variables])
         .repartition(F.col("__e"))
+        .sortWithinPartitions("__e")
         .mapInPandas(partial, schema)
-        .collect()
     )
-    a = np.zeros((t, t))
-    r = np.zeros((k, t))
-    for row in parts:
-        a += np.array(row["a"]).reshape(t, t)
-        r += np.array(row["r"]).reshape(k, t)
-    return a, r
+    sums = _sum_arrays(parts, {"a": t * t, "r": k * t})
+    return sums["a"].reshape(t, t), sums["r"].reshape(k, t)
+
+
+def _sum_arrays(parts: DataFrame, sizes: dict[str, int]) -> dict[str, np.ndarray]:
+    """The element-wise sums of array columns, added up on executors; ``sizes`` gives the length of each."""
+    columns = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("values")) for c in sizes])
+    entries = parts.select(F.inline(columns)).select("name", F.posexplode("values").alias("at", "value"))
+    out = {c: np.zeros(n) for c, n in sizes.items()}
+    for name, at, total in entries.groupBy("name", "at").agg(F.sum("value")).collect():
+        out[name][at] = total
+    return out
 
 
 def two_way_effects(df: DataFrame, variables: Sequence[str], entity: str, period: str):
@@ -214,8 +212,7 @@ def _design_partials(df: DataFrame, y: str, xs: Sequence[str], group: str):
     per_group = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("__n"), F.sum(y).alias("__sy"), *[F.sum(x).alias(f"__s{i}") for i, x in enumerate(xs)]
     )
-    cross_schema = T.StructType([T.StructField("xx", T.ArrayType(T.DoubleType())), T.StructField("xy", T.ArrayType(T.DoubleType())),
-                                 T.StructField("yy", T.DoubleType()), T.StructField("n", T.LongType())])
+    cross_schema = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("xx", "xy", "rest")])
 
     def cross(batches):
         xx = np.zeros((p, p))
@@ -229,34 +226,28 @@ def _design_partials(df: DataFrame, y: str, xs: Sequence[str], group: str):
             xy += xm.T @ yv
             yy += float(yv @ yv)
             n += len(yv)
-        yield pd.DataFrame({"xx": [xx.ravel().tolist()], "xy": [xy.tolist()], "yy": [yy], "n": [n]})
+        yield pd.DataFrame({"xx": [xx.ravel().tolist()], "xy": [xy.tolist()], "rest": [[yy, float(n)]]})
 
     size_schema = T.StructType([T.StructField("size", T.LongType()), T.StructField("m", T.LongType()),
                                 T.StructField("c", T.ArrayType(T.DoubleType())), T.StructField("d", T.ArrayType(T.DoubleType())),
                                 T.StructField("e", T.DoubleType())])
 
     def by_size(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = []
-        for size, g in pdf.groupby("__n"):
-            s = g[[f"__s{i}" for i in range(p)]].to_numpy(dtype=float)
-            sy = g["__sy"].to_numpy(dtype=float)
-            out.append((int(size), len(g), (s.T @ s).ravel().tolist(), (s.T @ sy).tolist(), float(sy @ sy)))
+        sums: dict[int, list] = {}
+        for pdf in batches:
+            for size, g in pdf.groupby("__n"):
+                x = g[[f"__s{i}" for i in range(p)]].to_numpy(dtype=float)
+                sy = g["__sy"].to_numpy(dtype=float)
+                acc = sums.setdefault(int(size), [0, np.zeros((p, p)), np.zeros(p), 0.0])
+                for k, more in enumerate((len(g), x.T @ x, x.T @ sy, float(sy @ sy))):
+                    acc[k] += more
+        out = [(size, m, c.ravel().tolist(), d.tolist(), e) for size, (m, c, d, e) in sums.items()]
         yield pd.DataFrame(out, columns=["size", "m", "c", "d", "e"])
 
     rows = df.select(F.col(y).alias("__y"), *[F.col(x).alias(f"__x{i}") for i, x in enumerate(xs)])
-    xx = np.zeros((p, p))
-    xy = np.zeros(p)
-    yy = 0.0
-    n = 0
-    for r in rows.mapInPandas(cross, cross_schema).collect():
-        xx += np.array(r["xx"]).reshape(p, p)
-        xy += np.array(r["xy"])
-        yy += r["yy"]
-        n += r["n"]
+    sums = _sum_arrays(rows.mapInPandas(cross, cross_schema), {"xx": p * p, "xy": p, "rest": 2})
+    xx, xy, (yy, n) = sums["xx"].reshape(p, p), sums["xy"], sums["rest"]
+
     def add_up(part: pd.DataFrame) -> pd.DataFrame:
         total = lambda c: np.sum(np.stack(part[c].to_numpy()), axis=0).tolist()
         return pd.DataFrame([(part["size"].iloc[0], part["m"].sum(), total("c"), total("d"), part["e"].sum())], columns=part.columns)
@@ -269,7 +260,7 @@ def _design_partials(df: DataFrame, y: str, xs: Sequence[str], group: str):
         acc[1] += np.array(r["c"]).reshape(p, p)
         acc[2] += np.array(r["d"])
         acc[3] += r["e"]
-    return xx, xy, yy, n, sizes
+    return xx, xy, yy, int(n), sizes
 
 
 def reml_from_stats(xx, xy, yy, n, sizes):

@@ -26,6 +26,7 @@ from panelforge.operators.profile import missing_count_columns, profile_from_cou
 from panelforge.plans import panel, quality, revisions
 from panelforge.plans.reports import latest_reports
 from panelforge.session import STATE_STORE, work_folder
+from panelforge.sources.releases import publish, read_release
 from panelforge.sources.tables import cast_to_raw_schema, read_labels, read_rules, read_survey, table_path
 from panelforge.streaming.tables import BatchAppendTable, VersionedTable
 
@@ -128,7 +129,9 @@ def merge_winners(winners: DataFrame) -> DataFrame:
 def run_revision_merge(
     spark: SparkSession, source: str, survey: DataFrame, out: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
-    """Collect the winning revisions of a stream of revision files and apply them to the panel."""
+    """Collect the winning revisions of a stream of revision files, and write the panel with them applied.
+
+    Each run publishes the panel once, whole, after its last batch (``read_release(spark, <out>/panel, "panel")``)."""
     stream = _stream(spark, source, max_files)
     winners = BatchAppendTable(spark, os.path.join(out, "winners"), _winner_schema(spark, stream))
 
@@ -136,7 +139,9 @@ def run_revision_merge(
         winners.write(revisions.winning_revisions(batch), batch_id)
 
     _await(stream.writeStream.foreachBatch(add), checkpoint)
-    return revisions.apply_revisions(survey, winners.read_merged(merge_winners))
+    path = os.path.join(out, "panel")
+    publish(spark, path, {"panel": revisions.apply_revisions(survey, winners.read_merged(merge_winners))})
+    return read_release(spark, path, "panel")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -210,8 +215,8 @@ def run_quarantine(
 def run_analysis_sample(
     spark: SparkSession, source: str, rules: DataFrame, out: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
-    """Append each batch's eligible records, and build the sample over all of them once at the end (time
-    ranks depend on every eligible establishment seen so far)."""
+    """Append each batch's eligible records, and write the sample over all of them once at the end (time
+    ranks depend on every eligible establishment seen so far), as the release ``<out>/sample``."""
     stream = _raw_stream(spark, source, max_files)
     cols = [REC] + [c for c in study.SAMPLE_COLUMNS if c != "time"]
     eligible_schema = _schema_of(panel.eligible_records(panel.clean_panel(read_like(spark, stream)), rules).select(*cols))
@@ -221,7 +226,9 @@ def run_analysis_sample(
         eligible.write(panel.eligible_records(panel.clean_panel(batch), rules).select(*cols), batch_id)
 
     _await(stream.writeStream.foreachBatch(add), checkpoint)
-    return panel.sample_from_eligible(eligible.read())
+    path = os.path.join(out, "sample")
+    publish(spark, path, {"sample": panel.sample_from_eligible(eligible.read())})
+    return read_release(spark, path, "sample")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -100,11 +100,17 @@ def test_model_tables(spark):
     assert paper.where(F.col("estimate").isNull() & (F.col("table") == "descriptives")).count() == 0
 
 
-def test_absorption_in_many_small_blocks_equals_least_squares(spark, sample, monkeypatch):
-    from panelforge.operators import regression
+@pytest.fixture()
+def small_batches(spark):
+    """Batches so small that an establishment's rows spread over several."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    yield
+    spark.conf.set(key, before)
 
-    # A few establishments per block, so every task sums many blocks.
-    monkeypatch.setattr(regression, "BLOCK_CELLS", 50)
+
+def test_absorption_in_many_small_batches_equals_least_squares(spark, sample, small_batches):
     fit = two_way_fitted(sample, "average_pay_ln", "idnum", "year").toPandas()
     x = _dummies(fit.idnum.tolist(), fit.year.tolist())
     beta = np.linalg.lstsq(x, fit.average_pay_ln.values, rcond=None)[0]

@@ -2,10 +2,15 @@
 
 Every stage reads what the one before it kept. All but the last return the columns of the documents
 table, so stages can be left out, repeated or run on their own.
+
+NULL and empty texts are never toxic, similar or leaked, hold no secrets, and become no tokens: their rows pass all stages.
+Repeated rows are judged alike; texts that are equal are near duplicates, so one of them stays.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,9 @@ from panelforge.llm.jaccard import keep_one_of_each
 from panelforge.llm.pieces import encode_and_decode, read_model
 from panelforge.llm.secrets import redact_secrets
 from panelforge.llm.toxicity import drop_toxic
-from panelforge.session import work_folder
-from panelforge.sources.tables import read_table
+from panelforge.session import table_folder
+from panelforge.sources.sinks import read_note, state_of, write_note
+from panelforge.sources.tables import read_table, table_path
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +61,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all stages over the documents in ``folder``. Each stage's rows are written below the shared work folder."""
-    docs, out = read_table(spark, folder, "documents"), work_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
+    """Run all stages over the documents in ``folder``. Each stage's rows are written below the shared work folder.
+
+    A run that was stopped goes on after its last finished stage, unless a table has changed since. A run that was
+    finished leaves one set of tables, which the next run writes anew.
+    """
+    out = table_folder(spark, "corpus", folder)
+    sources = state_of(spark, [table_path(folder, name) for name in ("documents", "labels", "benchmark")])
+    note = read_note(spark, f"{out}/progress")
+    before = json.loads(note) if note else {}
+    done = before["done"] if before.get("sources") == sources and len(before["done"]) < len(STAGES) else []
+    docs = read_table(spark, folder, "documents")
+    for k, (name, stage) in enumerate(STAGES):
+        if name not in done:
+            stage(spark, docs, folder).write.mode("overwrite").parquet(f"{out}/{name}")
+            done = [n for n, _ in STAGES[: k + 1]]
+            write_note(spark, f"{out}/progress", json.dumps({"sources": sources, "done": done}))
         docs = spark.read.parquet(f"{out}/{name}")
     return docs

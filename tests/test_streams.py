@@ -96,3 +96,22 @@ def test_rerun_without_new_files_changes_nothing(spark, deliveries, tmp_path):
     first = S.run_ingest_waves(spark, src, out, ckpt).count()
     again = S.run_ingest_waves(spark, src, out, ckpt).count()
     assert first == again == read_survey(spark, folder).select("rec_no").distinct().count()
+
+
+def _batches(spark, deliveries, tmp_path, monkeypatch, job):
+    """How many batches a job over a table folder takes for a survey in four small files."""
+    folder, files = deliveries
+    tables = tmp_path / "tables"
+    os.makedirs(tables / "survey_waves.parquet")
+    for f in files:
+        shutil.copy(f, tables / "survey_waves.parquet")
+    for name in ("sector_rules", "value_labels"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.parquet(str(tables / f"{name}.parquet"))
+    monkeypatch.setattr(S, "_paths", lambda *_: (str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    job(spark, str(tables))
+    return len(glob.glob(str(tmp_path / "ckpt" / "commits" / "[0-9]*")))
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_waves"])
+def test_small_files_share_a_batch(spark, deliveries, tmp_path, monkeypatch, name):
+    assert _batches(spark, deliveries, tmp_path, monkeypatch, getattr(S, name)) < 4

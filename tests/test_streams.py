@@ -112,6 +112,6 @@ def _batches(spark, deliveries, tmp_path, monkeypatch, job):
     return len(glob.glob(str(tmp_path / "ckpt" / "commits" / "[0-9]*")))
 
 
-@pytest.mark.parametrize("name", ["stream_ingest_waves", "stream_quarantine_invalid_records", "stream_wave_arrivals", "stream_analysis_sample", "stream_latest_report"])
+@pytest.mark.parametrize("name", ["stream_ingest_waves", "stream_quarantine_invalid_records", "stream_wave_arrivals", "stream_analysis_sample", "stream_latest_report", "stream_council_spells"])
 def test_small_files_share_a_batch(spark, deliveries, tmp_path, monkeypatch, name):
     assert _batches(spark, deliveries, tmp_path, monkeypatch, getattr(S, name)) < 4

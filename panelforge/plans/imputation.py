@@ -35,7 +35,7 @@ def impute_sample(survey: DataFrame, rules: DataFrame, imputations: int, seed: i
     records stay out, as in the analysis sample. Delivered copies count once.
     """
     ensure_checkpoint_dir(survey.sparkSession)
-    eligible = panel.eligible_records(panel.clean_panel(survey.dropDuplicates([REC])), rules)
+    eligible = panel.eligible_records(panel.clean_panel(survey.repartition(REC).dropDuplicates([REC])), rules)
     # A stand-in for each open answer lets the sample's own rules pick rows and establishments; it is taken out again below.
     asked = {f"{c}_open": F.col(q).isNull() for c, q in QUESTIONS.items()}
     stand_ins = {c: F.when(F.col(q).isNull(), 0).otherwise(F.col(c)) for c, q in QUESTIONS.items()}

@@ -133,7 +133,9 @@ def latest_report_per_establishment_year(spark: SparkSession, folder: str) -> Da
 def latest_reports(clean: DataFrame) -> DataFrame:
     """Per (idnum, year): the whole record with the latest ``received_at``, ties to the highest rec_no."""
     rest = [c for c in study.RAW_COLUMNS if c not in (ID, YEAR, "received_at", REC)]
-    best = clean.where(F.col(ID).isNotNull() & F.col(YEAR).isNotNull()).groupBy(ID, YEAR).agg(
+    # Most establishments report once a year. Comparing records before they are dealt out would sort whole files and drop little.
+    known = clean.where(F.col(ID).isNotNull() & F.col(YEAR).isNotNull()).repartition(ID, YEAR)
+    best = known.groupBy(ID, YEAR).agg(
         F.max(F.struct("received_at", REC, *rest)).alias("b")
     )
     return best.select(*[F.col(f"b.{c}").alias(c) if c not in (ID, YEAR) else F.col(c) for c in study.RAW_COLUMNS])

@@ -1,6 +1,8 @@
 """What one task holds must not grow with the records: plans that stream records past small tables, or deal them out before comparing."""
 
+from panelforge import study
 from panelforge.functions.measures import rounded_share
+from panelforge.plans.reports import latest_reports
 
 
 def plan(df):
@@ -15,3 +17,7 @@ def test_shares_are_worked_out_once(spark):
     df = spark.range(1).select(F.col("id").alias("part"), (F.col("id") + 3).alias("total"))
     expression = df.select(rounded_share(F.col("part"), F.col("total")))._jdf.queryExecution().analyzed().toString()
     assert expression.count("cast(part#") == 1
+
+
+def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
+    assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]

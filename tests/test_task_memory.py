@@ -2,6 +2,7 @@
 
 from panelforge import study
 from panelforge.functions.measures import rounded_share
+from panelforge.operators.joins import semi_join
 from panelforge.plans.reports import latest_reports
 
 
@@ -19,5 +20,10 @@ def test_shares_are_worked_out_once(spark):
     assert expression.count("cast(part#") == 1
 
 
+def test_records_stream_past_the_keys(spark):
+    ids = spark.range(5).withColumnRenamed("id", "k")
+    assert "ShuffledHashJoin" in plan(semi_join(spark.range(9).withColumnRenamed("id", "k"), ids, ["k"]))
+
+
 def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]

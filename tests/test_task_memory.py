@@ -3,8 +3,12 @@
 from panelforge import study
 from panelforge.functions.measures import rounded_share
 from panelforge.operators.joins import semi_join
+from panelforge.plans import panel
 from panelforge.plans.reports import latest_reports
 
+ELIGIBLE = "rec_no long, idnum long, year int, average_pay double, average_pay_ln double, wcouncil int, wcouncil_f string, " \
+    "wagree int, wagree_f string, sector string, profit int, emp int, empt double, empw double, firmsize int, firmsize_f string"
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -25,5 +29,11 @@ def test_records_stream_past_the_keys(spark):
     assert "ShuffledHashJoin" in plan(semi_join(spark.range(9).withColumnRenamed("id", "k"), ids, ["k"]))
 
 
+def test_sample_rows_stream_past_their_establishments(spark):
+    for scope in ("global", "entity"):
+        text = plan(panel.sample_from_eligible(empty(spark, ELIGIBLE), scope))
+        assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]

@@ -3,6 +3,7 @@
 from panelforge import study
 from panelforge.functions.measures import rounded_share
 from panelforge.operators.joins import semi_join
+from panelforge.operators.keyed import first_per_key, lowest_per_key
 from panelforge.plans import panel
 from panelforge.plans.reports import latest_reports
 
@@ -37,3 +38,11 @@ def test_sample_rows_stream_past_their_establishments(spark):
 
 def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]
+
+
+def test_lowest_per_key_keeps_ties_and_lone_nulls(spark):
+    rows = [(1, 5, "b"), (1, 3, "a"), (1, 3, "a"), (1, None, "c"), (2, None, "d"), (None, 1, "e")]
+    df = spark.createDataFrame(rows, "k int, r int, v string")
+    lowest = lowest_per_key(df, ["k"], "r")
+    assert sorted(r.v for r in lowest.collect()) == ["a", "a", "d"]
+    assert sorted(first_per_key(lowest, ["k"], "r").collect()) == sorted(first_per_key(df, ["k"], "r").collect())

@@ -36,6 +36,10 @@ def test_sample_rows_stream_past_their_establishments(spark):
         assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_records_stream_past_the_time_index(spark):
+    assert "ShuffledHashJoin" in plan(panel.with_time_index(empty(spark, ELIGIBLE)))
+
+
 def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]
 

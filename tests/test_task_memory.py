@@ -1,10 +1,13 @@
 """What one task holds must not grow with the records: plans that stream records past small tables, or deal them out before comparing."""
 
+from pyspark.sql import functions as F
+
 from panelforge import study
 from panelforge.functions.measures import rounded_share
 from panelforge.operators.joins import semi_join
 from panelforge.operators.keyed import first_per_key, lowest_per_key
 from panelforge.plans import panel
+from panelforge.plans.extracts import weighted_totals
 from panelforge.plans.reports import latest_reports
 
 ELIGIBLE = "rec_no long, idnum long, year int, average_pay double, average_pay_ln double, wcouncil int, wcouncil_f string, " \
@@ -44,6 +47,11 @@ def test_latest_reports_are_dealt_out_before_they_are_compared(spark):
     assert "Aggregate" not in plan(latest_reports(empty(spark, study.RAW_SCHEMA))).split("Exchange", 1)[1]
 
 
+def test_weighted_records_are_dealt_out_before_copies_are_dropped(spark):
+    text = plan(weighted_totals(empty(spark, ELIGIBLE), empty(spark, "rec_no long, weight double")))
+    assert "Aggregate" not in text.split("Exchange hashpartitioning(rec_no", 1)[1]
+
+
 def test_lowest_per_key_keeps_ties_and_lone_nulls(spark):
     rows = [(1, 5, "b"), (1, 3, "a"), (1, 3, "a"), (1, None, "c"), (2, None, "d"), (None, 1, "e")]
     df = spark.createDataFrame(rows, "k int, r int, v string")

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 
 from panelforge import study
 from panelforge.operators.regression import clustered_errors
-from panelforge.plans import panel
 from panelforge.plans.models import FE_TERMS, checkpointed_sample, with_size_dummies
-from panelforge.plans.reports import latest_report_per_establishment_year, status_changes
-from panelforge.session import ensure_checkpoint_dir
-from panelforge.sources.tables import read_rules
+from panelforge.plans.reports import sample_of_latest_reports, status_changes
 
 ID, YEAR = study.ENTITY, study.PERIOD
 DESCRIBED = ["average_pay", "average_pay_ln", "wcouncil", "wagree", "profit", "emp", "empt", "empw"]
@@ -97,9 +94,7 @@ def matched_growth(sample: DataFrame) -> DataFrame:
 
 def matched_adoption_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Compare adopters with similar establishments, using the latest report of each establishment and year."""
-    ensure_checkpoint_dir(spark)
-    latest = latest_report_per_establishment_year(spark, folder)
-    return matched_growth(panel.analysis_sample(latest, read_rules(spark, folder), scope="entity").checkpoint())
+    return matched_growth(sample_of_latest_reports(spark, folder))
 
 
 def effect_by_sector(sample: DataFrame) -> DataFrame:

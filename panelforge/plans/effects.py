@@ -10,7 +10,7 @@ from panelforge.operators.decomposition import cross_products, gap_parts
 from panelforge.operators.keyed import first_per_key
 from panelforge.plans import panel
 from panelforge.plans.models import checkpointed_sample
-from panelforge.plans.reports import latest_report_per_establishment_year
+from panelforge.plans.reports import latest_report_per_establishment_year, sample_of_latest_reports
 from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import read_rules, read_survey
 
@@ -48,8 +48,7 @@ def group_time_effects(sample: DataFrame) -> DataFrame:
 
 def group_time_adoption_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Effects of adopting a works council on pay, from each establishment's latest report of a year."""
-    latest = latest_report_per_establishment_year(spark, folder)
-    return group_time_effects(panel.analysis_sample(latest, read_rules(spark, folder), scope="entity"))
+    return group_time_effects(sample_of_latest_reports(spark, folder))
 
 
 def hazard_by_age(eligible: DataFrame, founded: DataFrame) -> DataFrame:

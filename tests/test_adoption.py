@@ -4,9 +4,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge import study
-from panelforge.plans import adoption, models
+from panelforge.plans import adoption, models, reports
 
 SCHEMA = "idnum long, year int, sector string, firmsize int, wcouncil int, average_pay_ln double"
 
@@ -57,3 +58,24 @@ def test_sector_effects(spark, data_root):
     x = np.column_stack([rows[models.FE_TERMS].astype(float), *dummies])
     fit = np.linalg.lstsq(x, rows["average_pay_ln"], rcond=None)[0]
     assert got["manufacturing"]["rows"] == len(rows) and np.isclose(got["manufacturing"]["estimate"], fit[0], atol=1e-6)
+
+
+def test_latest_reports_are_found_once(spark, scratch, monkeypatch):
+    columns = {c: F.lit(2) for c in study.CODED_COLUMNS} | {
+        "rec_no": F.col("id"), "idnum": F.col("id") % 10, "year": (F.col("id") / 10 + 2000).cast("int"), "empt_c": F.lit(20),
+        "emppt_c": F.lit(3), "wsum_c": F.lit(50_000.0), "received_at": F.timestamp_seconds("id"), "activity_txt": F.lit("bakery"),
+    }
+    survey = spark.range(50).select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in study.RAW_SCHEMA.fields])
+    survey.write.parquet(f"{scratch}/survey_waves.parquet")
+    rules = [(1, code, 2, "edu") for code in study.INDUSTRY_COLUMNS]
+    spark.createDataFrame(rules, "priority int, source_column string, code int, sector string").write.parquet(f"{scratch}/sector_rules.parquet")
+    seen, find = spark.sparkContext.accumulator(0), reports.latest_report_per_establishment_year
+
+    @F.udf("long")
+    def noted(number):
+        seen.add(1)
+        return number
+
+    monkeypatch.setattr(reports, "latest_report_per_establishment_year", lambda *a, **k: find(*a, **k).withColumn("idnum", noted("idnum")))
+    assert reports.sample_of_latest_reports(spark, scratch).count() == 50
+    assert seen.value == 50

@@ -1,13 +1,13 @@
 """Record validation against the delivery's own domains, with one row per (record, reason).
 
-Checks run on the raw codes (-9 is a labelled answer, not an error). The code-domain check unpivots
-the labelled columns and anti-joins them with the label table (broadcast once its size is checked),
-so the label set is never compiled into the job.
+Checks run on the raw codes (-9 is a labelled answer, not an error). Each record gets the list of its reasons in
+place: the labels of a column are looked up in the label table (broadcast once its size is checked), so records are
+neither dealt out nor joined with their reasons afterwards, and the label set is never compiled into the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import study
@@ -25,8 +25,8 @@ def _known(c: str):
     return F.col(c).isNotNull() & (F.col(c) != study.NO_ANSWER)
 
 
-def rule_reasons(raw: DataFrame, key: str = REC) -> DataFrame:
-    """(key, reason) for the checks that need no lookup table."""
+def rule_reasons() -> list[Column]:
+    """The checks that need no lookup table: each gives its name where it applies, else NULL."""
     checks = [
         ("missing_id", F.col("idnum").isNull()),
         ("missing_year", F.col("year").isNull()),
@@ -38,28 +38,35 @@ def rule_reasons(raw: DataFrame, key: str = REC) -> DataFrame:
             & ((F.col("emppt_c") > F.col("empt_c")) | (F.col("empw_c") > F.col("empt_c"))),
         ),
     ]
-    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return raw.select(key, F.explode(F.array_compact(reasons)).alias("reason"))
+    return [F.when(cond, F.lit(name)) for name, cond in checks]
 
 
-def code_reasons(raw: DataFrame, labels: DataFrame, key: str = REC) -> DataFrame:
-    """(key, 'unknown_code') where a labelled column holds a value without a label."""
-    lab = labels.select("variable", F.col("code").cast("long").alias("code")).distinct()
-    lab = lab.where(~F.col("variable").isin(NOT_A_DOMAIN))
-    lab = broadcast_if_small(lab.cache())
-    domains = lab.select("variable").distinct()
+def code_reasons(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """``raw`` with ``code_reason``: 'unknown_code' where a labelled column holds a value without a label, else NULL."""
     candidates = [c for c in study.CODED_COLUMNS if c not in NOT_A_DOMAIN]
-    values = raw.select(key, *[F.col(c).cast("long").alias(c) for c in candidates]).unpivot(
-        [key], candidates, "variable", "code"
-    ).where(F.col("code").isNotNull())
-    labelled = values.join(F.broadcast(domains), "variable", "left_semi")
-    unknown = labelled.join(lab, ["variable", "code"], "left_anti")
-    return unknown.select(key, F.lit("unknown_code").alias("reason"))
+    lab = labels.select("variable", F.col("code").cast("long").alias("code")).where(F.col("variable").isin(candidates)).distinct()
+    lab = broadcast_if_small(lab.cache())
+    # At most one row per coded column.
+    labelled = {r["variable"] for r in lab.select("variable").distinct().collect()}
+    unknown = F.lit(False)
+    out = raw
+    for c in [c for c in candidates if c in labelled]:
+        known = lab.where(F.col("variable") == c).select(F.col("code").alias(f"__l_{c}"))
+        out = out.join(known, F.col(c).cast("long") == F.col(f"__l_{c}"), "left")
+        unknown = unknown | (F.col(c).isNotNull() & F.col(f"__l_{c}").isNull())
+    return out.select(*raw.columns, F.when(unknown, F.lit("unknown_code")).alias("code_reason"))
+
+
+def quarantine_reasons(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """``raw`` with ``reasons``, the sorted names of all checks that a record fails; NULL for a valid record."""
+    judged = code_reasons(raw, labels)
+    reasons = F.array_sort(F.array_compact(F.array(*rule_reasons(), F.col("code_reason"))))
+    return judged.select(*raw.columns, F.when(F.size(reasons) > 0, reasons).alias("reasons"))
 
 
-def quarantine_reasons(raw: DataFrame, labels: DataFrame, key: str = REC) -> DataFrame:
-    """One row per distinct (key, reason) that applies; copies collapse."""
-    return rule_reasons(raw, key).unionByName(code_reasons(raw, labels, key)).distinct()
+def reason_rows(judged: DataFrame) -> DataFrame:
+    """One row per distinct (rec_no, reason); copies collapse."""
+    return judged.select(REC, F.explode("reasons").alias("reason")).distinct()
 
 
 def split_valid(raw: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def split_valid(raw: DataFrame, reasons: DataFrame) -> DataFrame:
 
 def write_quarantine(raw: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Write invalid records with their reasons to ``path/reasons`` and valid ones, unchanged, to ``path/valid``."""
-    quarantine_reasons(raw, labels).write.mode("overwrite").parquet(f"{path}/reasons")
+    reason_rows(quarantine_reasons(raw, labels)).write.mode("overwrite").parquet(f"{path}/reasons")
     reasons = raw.sparkSession.read.parquet(f"{path}/reasons")
     split_valid(raw, reasons).write.mode("overwrite").parquet(f"{path}/valid")
     return reasons

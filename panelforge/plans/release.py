@@ -24,15 +24,11 @@ def study_tables(survey: DataFrame, revisions: DataFrame, labels: DataFrame, rul
     """
     ensure_checkpoint_dir(survey.sparkSession)
     revised = apply_revisions(survey, winning_revisions(revisions)).repartition(*KEYS).dropDuplicates(KEYS)
-    # One column that names a row, since either key may be NULL. Written down, copies are dropped the same way each time.
-    revised = revised.withColumn("row", F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit("-")) for k in KEYS])).checkpoint()
-    reasons = quarantine_reasons(revised, labels, "row").groupBy("row").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    # Both tables need the reasons. Few rows have any, so these are hashed and the others never sorted.
-    reasons = reasons.checkpoint().hint("shuffle_hash")
-    valid = revised.join(reasons, "row", "left_anti")
+    # Written down, copies are dropped the same way each time, and both tables find the reasons beside the values.
+    judged = quarantine_reasons(revised, labels).checkpoint()
     return {
-        "set_aside": revised.join(reasons, "row").drop("row"),
-        "sample": panel.analysis_sample(valid, rules, keep=KEYS),
+        "set_aside": judged.where(F.col("reasons").isNotNull()),
+        "sample": panel.analysis_sample(judged.where(F.col("reasons").isNull()), rules, keep=KEYS),
     }
 
 

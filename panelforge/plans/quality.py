@@ -69,9 +69,15 @@ def reason_rows(judged: DataFrame) -> DataFrame:
     return judged.select(REC, F.explode("reasons").alias("reason")).distinct()
 
 
-def split_valid(raw: DataFrame, reasons: DataFrame) -> DataFrame:
-    """The records with no reason, unchanged."""
-    return raw.join(reasons.select(REC).distinct(), REC, "left_anti")
+def split_valid(records: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
+    """The records with no reason, unchanged; one without a number always stays.
+
+    A reason holds for all copies of a record, so these are joined with ``reasons``. Where every number comes once,
+    give the judged records alone: they are told apart by the reasons beside their values.
+    """
+    if reasons is None:
+        return records.where(F.col("reasons").isNull() | F.col(REC).isNull()).drop("reasons")
+    return records.join(reasons.select(REC).distinct(), REC, "left_anti")
 
 
 def write_quarantine(raw: DataFrame, labels: DataFrame, path: str) -> DataFrame:

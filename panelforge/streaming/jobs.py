@@ -204,12 +204,11 @@ def run_quarantine(
     labels = labels.cache()
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        reasons = quality.reason_rows(quality.quarantine_reasons(batch, labels)).cache()
-        bad.write(reasons, batch_id)
-        good.write(quality.split_valid(batch, reasons), batch_id)
-        reasons.unpersist()
-        batch.unpersist()
+        # The stream has dropped all copies, so each record's own reasons decide where it goes.
+        judged = quality.quarantine_reasons(batch, labels).cache()
+        bad.write(quality.reason_rows(judged), batch_id)
+        good.write(quality.split_valid(judged), batch_id)
+        judged.unpersist()
 
     _await(stream.writeStream.foreachBatch(split), checkpoint)
     return bad.read()

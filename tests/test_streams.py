@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
+from panelforge import study
 from panelforge.plans import reference_sql as R
 from panelforge.sources.tables import read_labels, read_rules, read_survey
 from panelforge.streaming import jobs as S
@@ -115,3 +116,26 @@ def _batches(spark, deliveries, tmp_path, monkeypatch, job):
 @pytest.mark.parametrize("name", ["stream_ingest_waves", "stream_quarantine_invalid_records", "stream_wave_arrivals", "stream_analysis_sample", "stream_latest_report", "stream_council_spells"])
 def test_small_files_share_a_batch(spark, deliveries, tmp_path, monkeypatch, name):
     assert _batches(spark, deliveries, tmp_path, monkeypatch, getattr(S, name)) < 4
+
+
+def test_quarantine_stream_tells_records_apart_where_they_are(spark, tmp_path, monkeypatch):
+    # Made-up records: a valid one and an invalid one delivered twice each, and an invalid one without a number.
+    rows = [{"rec_no": 1, "idnum": 1, "year": 2000}] * 2 + [{"rec_no": 2, "idnum": 2}] * 2 + [{"idnum": 3, "year": 1900}]
+    schema = study.RAW_SCHEMA
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).write.parquet(str(tmp_path / "src"))
+    labels = spark.createDataFrame([("wcounc_b", 1, "no")], "variable string, code int, label string")
+    plans, split_valid = [], S.quality.split_valid
+
+    def watched(*args):
+        valid = split_valid(*args)
+        plans.append(valid._jdf.queryExecution().optimizedPlan().toString())
+        return valid
+
+    monkeypatch.setattr(S.quality, "split_valid", watched)
+    bad = S.run_quarantine(spark, str(tmp_path / "src"), labels, str(tmp_path / "out"), str(tmp_path / "ckpt"), 64)
+    assert {tuple(r) for r in bad.collect()} == {(2, "missing_year"), (None, "year_out_of_range")}
+    clean = spark.read.parquet(*glob.glob(str(tmp_path / "out" / "clean" / "batch=*")))
+    assert sorted(clean.columns) == sorted(study.RAW_COLUMNS)
+    assert sorted(r["idnum"] for r in clean.collect()) == [1, 3]
+    # Valid records are not joined with the reasons once more. What a kept batch was made of is not part of this plan.
+    assert plans and not any("LeftAnti" in p for p in plans)

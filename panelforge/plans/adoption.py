@@ -3,7 +3,7 @@ the council pay effect sector by sector."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge import study
@@ -79,12 +79,16 @@ def matched_growth(sample: DataFrame) -> DataFrame:
     before = rows.select(ID, F.col(YEAR).alias("prev_year"), "sector", "firmsize", F.col("pay").alias("before"))
     after = rows.select(ID, YEAR, F.col("pay").alias("after"))
     growth = (F.col("after") - F.col("before")).alias("growth")
-    adopters = first_adoptions(sample).withColumnRenamed("adopted", YEAR).join(before, [ID, "prev_year"]).join(after, [ID, YEAR])
+    first = first_adoptions(sample).withColumnRenamed("adopted", YEAR)
+    adopters = first.join(before, [ID, "prev_year"]).join(after, [ID, YEAR])
     adopters = adopters.select(ID, YEAR, "prev_year", "sector", "firmsize", growth)
-    never = rows.groupBy(ID).agg(F.max("wcouncil").alias("ever")).where("ever = 0")
-    gaps = adopters.select("prev_year", YEAR).distinct()
+    # At most one row per pair of sample years, however many establishments there are.
+    gaps = F.broadcast(first.select("prev_year", YEAR).distinct())
     cell = ["prev_year", YEAR, "sector", "firmsize"]
-    others = before.join(never, ID, "left_semi").join(gaps, "prev_year").join(after, [ID, YEAR]).select(*cell, growth)
+    # An establishment has one row a year, so all its years fit in one place and are paired there.
+    never = rows.withColumn("ever", F.max("wcouncil").over(Window.partitionBy(ID))).where("ever = 0")
+    pairs = never.withColumnsRenamed({YEAR: "prev_year", "pay": "before"}).join(after, ID).where(F.col("prev_year") < F.col(YEAR))
+    others = pairs.join(gaps, ["prev_year", YEAR], "left_semi").select(*cell, growth)
     matches = others.groupBy(*cell).agg(F.count(F.lit(1)).alias("matches"), F.avg("growth").alias("match_growth"))
     return adopters.join(matches, cell, "left").select(
         ID, YEAR, "prev_year", "growth", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"), "match_growth",

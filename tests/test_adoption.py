@@ -36,6 +36,18 @@ def test_matched_growth(firms):
     assert got == {1: (2003, 2001, 1.0, 2, 0.5, 0.5), 4: (2002, 2001, 0.5, 0, None, None)}
 
 
+def test_matching_leaves_out_firms_without_an_id(spark, firms):
+    nameless = [(None, 2001, "edu", 1, 0, 1.0), (None, 2003, "edu", 1, 0, 9.0), (5, None, "edu", 1, 0, 4.0), (5, 2003, "edu", 1, 0, 5.0)]
+    more = firms.unionByName(spark.createDataFrame(nameless, SCHEMA))
+    assert sorted(map(tuple, adoption.matched_growth(more).collect())) == sorted(map(tuple, adoption.matched_growth(firms).collect()))
+
+
+def test_matching_goes_through_the_sample_once_per_side(firms):
+    plan = adoption.matched_growth(firms)._jdf.queryExecution().optimizedPlan().toString()
+    # Adoptions (here and for their pairs of years), and the years before and after of adopters and of the others.
+    assert plan.count("LogicalRDD") == 6
+
+
 def test_descriptives_equal_plain_ones(spark, data_root):
     sample = models.checkpointed_sample(spark, os.path.join(data_root, "sf0.001"))
     got = {(r["variable"], r["group"]): r for r in adoption.describe(sample).collect()}
